@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas, storage
-from jobsift.operators import clean, companies, dedup
+from jobsift.operators import clean, companies, dedup, merge, monitoring
 from jobsift.plans import refresh as plan
 from jobsift.sources.tables import Tables
 
@@ -144,3 +144,69 @@ def unscored_shortlist(spark: SparkSession, base_dir: str) -> DataFrame:
     layers = _refreshed(spark, base_dir)
     return plan.unscored_shortlist(plan.gold_offers(layers.silver, layers.flagged),
                                    _t(spark, base_dir).assessed_scores)
+
+
+# --- ingest of extracted offer records -----------------------------------------------
+
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir).offer_batches
+
+
+def render_key_words_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    from jobsift.functions.text import brace_text
+    return _records(spark, base_dir).select(
+        "run_date", "listing_url", "card_pos", "captured_at", "url",
+        brace_text(F.col("key_words")).alias("key_words_text"))
+
+
+def quarantine_offer_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record that cannot be stored, with reasons, written per board."""
+    _, rejects = merge.quarantine(_records(spark, base_dir))
+    return merge.write_rejects(rejects, f"{storage.run_dir(spark, 'rejects')}/rejects")
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rejects = merge.quarantine(_records(spark, base_dir))
+    return monitoring.quarantine_summary(rejects)
+
+
+def assign_position_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid, _ = merge.quarantine(_records(spark, base_dir))
+    return merge.new_url_ids(merge.url_summary(valid), _t(spark, base_dir).positions) \
+        .select("url", "position_id")
+
+
+def ingest_offer_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate all records, quarantine the invalid ones and write the merged offer table."""
+    t = _t(spark, base_dir)
+    run = storage.run_dir(spark, "ingest")
+    valid, rejects = merge.quarantine(t.offer_batches)
+    merge.write_rejects(rejects, f"{run}/rejects")
+    return storage.write_parquet(merge.upsert_offers(t.positions, valid), f"{run}/positions")
+
+
+def daily_upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply only the latest run's records, dated with that run."""
+    t = _t(spark, base_dir)
+    records = t.offer_batches
+    latest = records.select(F.max("run_date")).scalar()
+    run = storage.run_dir(spark, "daily")
+    valid, rejects = merge.quarantine(records.where(F.col("run_date") == latest))
+    merge.write_rejects(rejects, f"{run}/rejects")
+    merged = merge.upsert_offers(t.positions, valid, as_of=latest,
+                                 order=("captured_at", "source_name", "listing_url", "card_pos"))
+    return storage.write_parquet(merged, f"{run}/positions")
+
+
+def offer_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return monitoring.offer_lifetimes(t.offer_batches, t.positions)
+
+
+def ignored_payload_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return monitoring.ignored_payload_changes(t.offer_batches, t.positions)
+
+
+def approx_distinct_urls_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.approx_distinct_urls(_records(spark, base_dir))
