@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas, storage
-from jobsift.operators import clean, companies, dedup, merge, monitoring
+from jobsift.operators import clean, companies, dedup, history, merge, monitoring, quality, scores
+from jobsift.sources import jdbc, review_csv
 from jobsift.plans import refresh as plan
 from jobsift.sources.tables import Tables
 
@@ -210,3 +211,68 @@ def ignored_payload_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_urls_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.approx_distinct_urls(_records(spark, base_dir))
+
+
+# --- applications, scores, review files, integrity -------------------------------------
+
+def application_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return history.application_history(t.sendouts, t.positions)
+
+
+def active_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return history.active_applications(t.sendouts, t.positions)
+
+
+def _reject(spark: SparkSession, base_dir: str, scope: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    updated = history.transition_status(t.sendouts, t.rejection_requests, scope)
+    return storage.write_parquet(updated, f"{storage.run_dir(spark, 'sendouts')}/sendouts")
+
+
+def reject_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply rejection requests; every request adds rejected rows for all closed rows."""
+    return _reject(spark, base_dir, "all_closed")
+
+
+def reject_applications_just_closed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply rejection requests; only rows a request closes itself get a rejected row."""
+    return _reject(spark, base_dir, "just_closed")
+
+
+def import_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge edited review sheets into the stored scores and report rejected sheets."""
+    t = _t(spark, base_dir)
+    run = storage.run_dir(spark, "scores")
+    rejected = storage.write_parquet(scores.rejected_sheets(t.review_sheets, t.positions),
+                                     f"{run}/rejected_sheets")
+    merged = scores.merge_scores(t.assessed_scores, t.review_sheets, rejected)
+    return storage.write_parquet(merged, f"{run}/assessed_scores")
+
+
+def review_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one review CSV per sheet, then read the files back positionally."""
+    out = f"{storage.run_dir(spark, 'review_csv')}/sheets"
+    review_csv.write_sheets(_t(spark, base_dir).review_sheets, out)
+    return review_csv.read_review_csv(spark, out)
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return quality.check_constraints(t.positions, t.company_ratings, t.translate_rules,
+                                     t.filter_rules, t.assessed_scores, t.sendouts)
+
+
+def bronze_jdbc_round_trip(spark: SparkSession, base_dir: str,
+                           url: str | None = None, partitions: int = 8) -> DataFrame:
+    """Copy the stored offer table to a JDBC table and read it back in key ranges.
+
+    Without ``url`` an in-memory embedded Derby database is used, which lives inside the
+    session's JVM and so only serves a local master.
+    """
+    import uuid
+    url = url or f"jdbc:derby:memory:jobsift_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    return jdbc.jdbc_round_trip(_t(spark, base_dir).positions, url, "positions", "position_id",
+                                partitions, props)
