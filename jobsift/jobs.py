@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas, storage
-from jobsift.operators import clean, companies, dedup, history, merge, monitoring, quality, scores
+from jobsift.operators import (boards, clean, companies, dedup, extract, history, merge,
+                               monitoring, quality, scores)
 from jobsift.sources import jdbc, review_csv
 from jobsift.plans import refresh as plan
 from jobsift.sources.tables import Tables
@@ -276,3 +277,87 @@ def bronze_jdbc_round_trip(spark: SparkSession, base_dir: str,
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     return jdbc.jdbc_round_trip(_t(spark, base_dir).positions, url, "positions", "position_id",
                                 partitions, props)
+
+
+# --- extraction from captured pages ---------------------------------------------------
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    extract.prepare_page_tasks(spark)
+    return _t(spark, base_dir).captured_pages
+
+
+def extract_embedded_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.extract_embedded_json(_pages(spark, base_dir))
+
+
+def explode_listing_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.explode_listing_cards(_pages(spark, base_dir)).select(
+        "listing_page_id", "source_name", "card_pos", "url")
+
+
+def explode_grouped_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.explode_grouped_offers(_pages(spark, base_dir)).select(
+        "listing_page_id", "group_pos", "url", "n_urls", "title", "company_name")
+
+
+def attach_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages = _pages(spark, base_dir)
+    return extract.attach_detail_pages(extract.all_cards(pages), pages).select(
+        "listing_page_id", "card_pos", "url", "detail_page_id")
+
+
+def _json_details(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
+    pages = _pages(spark, base_dir)
+    return extract.with_document(
+        pages.where((F.col("kind") == "detail") & (F.col("source_name") == source))
+        .select("page_id", "url", "html")).where(F.col("doc").isNotNull())
+
+
+def format_salary_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    offer = extract.vget("doc", "$.props.pageProps.offer", "variant")
+    return (_json_details(spark, base_dir, "techjobs").where(offer.isNotNull())
+            .select("page_id", "url", extract.salary_ranges(offer).alias("salary")))
+
+
+def offer_body_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    body = extract.vget("doc", "$.props.pageProps.offer.body")
+    return _json_details(spark, base_dir, "techjobs").select(
+        "page_id", "url", extract.or_empty(extract.html_to_text(body)).alias("description"))
+
+
+def compose_praca_description(spark: SparkSession, base_dir: str) -> DataFrame:
+    data = extract.vget("doc", "$.props.pageProps.dehydratedState.queries[0].state.data", "variant")
+    return _json_details(spark, base_dir, "praca_hub").select(
+        "page_id", "url", extract.praca_description(data).alias("description"))
+
+
+def find_state_entry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.find_state_entry(_pages(spark, base_dir))
+
+
+def extraction_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.extraction_health(_pages(spark, base_dir))
+
+
+def extract_techjobs_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.offers_techjobs(_pages(spark, base_dir))
+
+
+def extract_stellenweb_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.offers_stellenweb(_pages(spark, base_dir))
+
+
+def extract_nobsjobs_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.offers_nobsjobs(_pages(spark, base_dir))
+
+
+def extract_praca_hub_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.offers_praca_hub(_pages(spark, base_dir))
+
+
+def extract_findwork_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.offers_findwork(_pages(spark, base_dir))
+
+
+def extract_all_board_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boards.all_board_offers(_pages(spark, base_dir))

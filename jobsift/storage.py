@@ -80,3 +80,36 @@ def latest_commit(spark: SparkSession, root: str) -> str | None:
     except Exception:  # no commit yet
         return None
     return row[0] if row else None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs with Arrow-batched Python tasks call this once per application; it zips the
+    package and adds it to the session's Python files, which Spark copies to every
+    executor. A cluster where the package is installed needs nothing more.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(importlib.util.find_spec("jobsift").origin)
+    base = shared_dir(spark)
+    folder = base if "://" not in base or base.startswith("file:") else tempfile.mkdtemp()
+    folder = folder.removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"jobsift-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
