@@ -315,7 +315,8 @@ def _json_details(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
 
 def format_salary_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     offer = extract.vget("doc", "$.props.pageProps.offer", "variant")
-    return (_json_details(spark, base_dir, "techjobs").where(offer.isNotNull())
+    held = offer.isNotNull() & ~F.is_variant_null(offer)
+    return (_json_details(spark, base_dir, "techjobs").where(held)
             .select("page_id", "url", extract.salary_ranges(offer).alias("salary")))
 
 
