@@ -362,3 +362,13 @@ def extract_findwork_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_all_board_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return boards.all_board_offers(_pages(spark, base_dir))
+
+
+# --- streaming ingest -----------------------------------------------------------------
+
+def stream_ingest_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the offer-record files into the stored offer table with checkpoints."""
+    from jobsift.streaming import ingest
+    return ingest.stream_ingest_offers(spark, base_dir, _t(spark, base_dir).positions,
+                                       storage.run_dir(spark, "stream_offers"),
+                                       file_filter="offer_batches.parquet")
