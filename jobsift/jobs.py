@@ -372,3 +372,59 @@ def stream_ingest_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.stream_ingest_offers(spark, base_dir, _t(spark, base_dir).positions,
                                        storage.run_dir(spark, "stream_offers"),
                                        file_filter="offer_batches.parquet")
+
+
+def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream captured pages, extract offers and merge them into the stored offer table."""
+    from jobsift.streaming import ingest
+    _pages(spark, base_dir)
+    return ingest.stream_ingest_pages(spark, base_dir, _t(spark, base_dir).positions,
+                                      storage.run_dir(spark, "stream_pages"),
+                                      file_filter="captured_pages.parquet")
+
+
+# --- pages to stored offers, and the daily run ------------------------------------------
+
+def _ingest_pages(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
+    pages = _pages(spark, base_dir)
+    records = boards.offers_to_records(boards.all_board_offers(pages), pages)
+    valid, rejects = merge.quarantine(records)
+    merge.write_rejects(rejects, f"{run}/rejects")
+    return storage.write_parquet(merge.upsert_offers(_t(spark, base_dir).positions, valid),
+                                 f"{run}/positions")
+
+
+def ingest_pages_to_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract offers from all captured pages and merge them into the stored offer table."""
+    return _ingest_pages(spark, base_dir, storage.run_dir(spark, "pages_ingest"))
+
+
+def end_to_end_daily_run(spark: SparkSession, base_dir: str,
+                         as_of: _dt.date | None = None) -> DataFrame:
+    """Pages to offers, merge, refresh, then the scored shortlist exported as CSV."""
+    as_of = as_of or _dt.date.today()
+    run = storage.run_dir(spark, "daily_run")
+    bronze = _ingest_pages(spark, base_dir, run)
+    t = _t(spark, base_dir)
+    layers = plan.refresh_layers(spark, bronze, t.translate_rules, t.company_ratings,
+                                 t.filter_rules, f"{run}/store")
+    scored = plan.attach_scores(plan.gold_offers(layers.silver, layers.flagged), t.assessed_scores)
+    scored = storage.write_parquet(scored, f"{layers.path}/shortlist")
+    plan.export_review_csv(scored, f"{layers.path}/export", as_of)
+    return scored
+
+
+# --- score prediction -----------------------------------------------------------------
+
+def predict_review_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn stored review scores and predict one for each unscored shortlisted offer."""
+    from jobsift.operators import score_model
+    t = _t(spark, base_dir)
+    layers = _refreshed(spark, base_dir)
+    features = score_model.offer_features(layers.silver, t.company_ratings)
+    model = score_model.fit_scores(features, t.assessed_scores)
+    unscored = plan.unscored_shortlist(plan.gold_offers(layers.silver, layers.flagged),
+                                       t.assessed_scores).select("position_id")
+    todo = features.join(unscored, "position_id", "left_semi")
+    return score_model.predict_scores(model, todo).select(
+        "position_id", "title", "company_name", "url", "predicted_score")

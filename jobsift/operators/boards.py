@@ -162,3 +162,19 @@ BOARDS = {
 def all_board_offers(pages: DataFrame) -> DataFrame:
     """Offer records of every board in one table (U1)."""
     return reduce(DataFrame.unionByName, [fn(pages) for fn in BOARDS.values()])
+
+
+def offers_to_records(offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Offer records in the layout of extracted offer batches.
+
+    A card's run is the day its listing page was captured; the listing page id serves as
+    the batch id.
+    """
+    from jobsift import schemas
+    listings = pages.where(F.col("kind") == "listing").select(
+        F.col("page_id").alias("listing_page_id"), F.col("url").alias("listing_url"),
+        F.col("fetched_at").alias("captured_at"))
+    return (offers.join(listings, "listing_page_id", "inner")
+            .withColumn("batch_id", F.col("listing_page_id"))
+            .withColumn("run_date", F.to_date("captured_at"))
+            .select(*[F.col(f.name).cast(f.dataType) for f in schemas.OFFER_BATCHES.fields]))
