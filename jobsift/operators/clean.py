@@ -51,8 +51,45 @@ def trim_columns(df: DataFrame, cols: list[str] = schemas.ATTRIBUTE_COLUMNS) ->
     return df.withColumns({c: trim_spaces(F.col(c)) for c in cols})
 
 
+def fold_rules(rules: list[tuple]) -> dict:
+    """Final value of every rule key after applying ``(id_, pkey, pvalue)`` rules in order.
+
+    All values are folded at once: each current value remembers which keys it stands
+    for, so one pass over the rules moves whole groups of keys.
+    """
+    holders: dict[str, set] = {}
+    final: dict = {}
+    for _, key, _v in rules:
+        if key is not None:
+            holders.setdefault(key, {key})
+            final[key] = key
+    for _, key, value in sorted(rules, key=lambda r: r[0]):
+        if key is None or key not in holders:
+            continue
+        moved = holders.pop(key)
+        for k in moved:
+            final[k] = value
+        if value is not None:
+            holders.setdefault(value, set()).update(moved)
+    return final
+
+
 def resolve_rule_chain(rules: DataFrame) -> DataFrame:
-    """Final value of every rule key after the whole ordered rule chain.
+    """``(pkey, translated)``: the final value of every rule key after the ordered rules.
+
+    A rule table within the broadcast limit is folded in one pass after a single
+    collect; a larger one is resolved by :func:`resolve_rule_chain_joins`.
+    """
+    spark = rules.sparkSession
+    if rules_fit_broadcast(rules):
+        rows = [tuple(r) for r in rules.select("id_", "pkey", "pvalue").collect()]
+        return spark.createDataFrame(sorted(fold_rules(rows).items()),
+                                     "pkey string, translated string")
+    return resolve_rule_chain_joins(rules)
+
+
+def resolve_rule_chain_joins(rules: DataFrame) -> DataFrame:
+    """Final value of every rule key after the whole ordered rule chain, by joins.
 
     Rules apply one at a time in ascending ``id_``; a value is rewritten by the first
     rule whose ``pkey`` equals it, then only by later rules. So a value's fate depends

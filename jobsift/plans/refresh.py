@@ -51,14 +51,15 @@ def refresh_layers(spark: SparkSession, bronze: DataFrame, translations: DataFra
                    companies: DataFrame, rules: DataFrame, root: str) -> Layers:
     """Run the refresh and commit tagged bronze, silver and excluded ids together.
 
-    Silver is stored partitioned by ``date_registered``, so the latest-date filter of
-    the shortlist reads one partition.
+    Silver is stored sorted by ``date_registered`` within each file, so the Parquet
+    min/max statistics let the latest-date filter of the shortlist skip row groups;
+    partitioning by date would instead write one small file per date and task.
     """
     run = f"{root}/runs/{storage.new_run_id()}"
     tagged = storage.write_parquet(tag_keywords(bronze), f"{run}/positions")
     silver_plan = resolve_company_ids(build_silver(tagged, translations), companies)
-    silver = storage.write_parquet(silver_plan, f"{run}/positions_silver",
-                                   partition_by=["date_registered"])
+    silver = storage.write_parquet(silver_plan.sortWithinPartitions("date_registered"),
+                                   f"{run}/positions_silver")
     flagged = storage.write_parquet(flag_unattractive(silver, rules),
                                     f"{run}/unattractive_positions")
     storage.commit(spark, root, run, ["positions", "positions_silver", "unattractive_positions"])
