@@ -20,13 +20,24 @@ def _v(df: DataFrame, table: str, check: str, column: str, key) -> DataFrame:
                      F.lit(column).alias("column_name"), key.cast("string").alias("row_key"))
 
 
-def not_null(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
-    return [_v(df.where(F.col(c).isNull()), table, "not_null", c, F.lit(None)) for c in cols]
-
-
-def too_long(df: DataFrame, table: str, limits: dict[str, int], key_col: str) -> list[DataFrame]:
-    return [_v(df.where(F.length(F.col(c)) > n), table, "too_long", c, F.col(key_col))
-            for c, n in limits.items()]
+def cell_checks(df: DataFrame, table: str, not_null_cols: list[str],
+                limits: dict[str, int], key_col: str | None) -> DataFrame:
+    """NULL and over-length cells of one table, found in a single scan.
+
+    Every row yields an array of its violations, which is filtered and exploded, so the
+    table is read once however many columns are checked.
+    """
+    checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("check"),
+                                                 F.lit(c).alias("column_name"),
+                                                 F.lit(None).cast("string").alias("row_key")))
+              for c in not_null_cols]
+    checks += [F.when(F.length(F.col(c)) > n,
+                      F.struct(F.lit("too_long").alias("check"), F.lit(c).alias("column_name"),
+                               F.col(key_col).cast("string").alias("row_key")))
+               for c, n in limits.items()]
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return (df.select(F.explode(found).alias("v"))
+            .select(F.lit(table).alias("table_name"), "v.check", "v.column_name", "v.row_key"))
 
 
 def duplicates(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
@@ -48,17 +59,14 @@ def missing_refs(df: DataFrame, table: str, col: str, target: DataFrame,
 
 def check_constraints(positions: DataFrame, companies: DataFrame, translations: DataFrame,
                       filters: DataFrame, scores: DataFrame, sendouts: DataFrame) -> DataFrame:
-    pos_limits = {c: n for c, n in schemas.POSITION_LIMITS.items()}
     parts = (
-        not_null(positions, "positions", ["position_id", "url"])
-        + not_null(companies, "company_ratings", ["company_id", "company_name"])
-        + not_null(translations, "translate_rules", ["id_"])
-        + not_null(filters, "filter_rules", ["id_"])
-        + not_null(sendouts, "sendouts", ["sendout_id"])
-        + too_long(positions, "positions", pos_limits, "position_id")
-        + too_long(companies, "company_ratings", schemas.COMPANY_LIMITS, "company_id")
-        + too_long(filters, "filter_rules", schemas.FILTER_RULE_LIMITS, "id_")
-        + too_long(sendouts, "sendouts", schemas.SENDOUT_LIMITS, "sendout_id")
+        [cell_checks(positions, "positions", ["position_id", "url"], schemas.POSITION_LIMITS,
+                     "position_id"),
+         cell_checks(companies, "company_ratings", ["company_id", "company_name"],
+                     schemas.COMPANY_LIMITS, "company_id"),
+         cell_checks(translations, "translate_rules", ["id_"], {}, None),
+         cell_checks(filters, "filter_rules", ["id_"], schemas.FILTER_RULE_LIMITS, "id_"),
+         cell_checks(sendouts, "sendouts", ["sendout_id"], schemas.SENDOUT_LIMITS, "sendout_id")]
         + duplicates(positions, "positions", ["position_id", "url"])
         + duplicates(companies, "company_ratings", ["company_id", "company_name"])
         + duplicates(translations, "translate_rules", ["id_"])
