@@ -81,8 +81,9 @@ def resolve_rule_chain(rules: DataFrame) -> DataFrame:
     collect; a larger one is resolved by :func:`resolve_rule_chain_joins`.
     """
     spark = rules.sparkSession
-    if rules_fit_broadcast(rules):
-        rows = [tuple(r) for r in rules.select("id_", "pkey", "pvalue").collect()]
+    rows = [tuple(r) for r in
+            rules.select("id_", "pkey", "pvalue").limit(MAX_BROADCAST_RULES + 1).collect()]
+    if len(rows) <= MAX_BROADCAST_RULES:
         return spark.createDataFrame(sorted(fold_rules(rows).items()),
                                      "pkey string, translated string")
     return resolve_rule_chain_joins(rules)
