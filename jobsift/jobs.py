@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas, storage
 from jobsift.operators import (boards, clean, companies, dedup, extract, history, merge,
-                               monitoring, quality, scores)
+                               monitoring, quality, score_model, scores)
 from jobsift.sources import jdbc, review_csv
+from jobsift.functions.text import brace_text
+from jobsift.operators.rules import latest_snapshot
 from jobsift.plans import refresh as plan
 from jobsift.sources.tables import Tables
+from jobsift.streaming import ingest
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -82,7 +85,6 @@ def build_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_registered_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
-    from jobsift.operators.rules import latest_snapshot
     return latest_snapshot(plan.build_silver(t.positions, t.translate_rules))
 
 
@@ -155,7 +157,6 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_key_words_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    from jobsift.functions.text import brace_text
     return _records(spark, base_dir).select(
         "run_date", "listing_url", "card_pos", "captured_at", "url",
         brace_text(F.col("key_words")).alias("key_words_text"))
@@ -368,7 +369,6 @@ def extract_all_board_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_ingest_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the offer-record files into the stored offer table with checkpoints."""
-    from jobsift.streaming import ingest
     return ingest.stream_ingest_offers(spark, base_dir, _t(spark, base_dir).positions,
                                        storage.run_dir(spark, "stream_offers"),
                                        file_filter="offer_batches.parquet")
@@ -376,7 +376,6 @@ def stream_ingest_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream captured pages, extract offers and merge them into the stored offer table."""
-    from jobsift.streaming import ingest
     _pages(spark, base_dir)
     return ingest.stream_ingest_pages(spark, base_dir, _t(spark, base_dir).positions,
                                       storage.run_dir(spark, "stream_pages"),
@@ -418,7 +417,6 @@ def end_to_end_daily_run(spark: SparkSession, base_dir: str,
 
 def predict_review_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learn stored review scores and predict one for each unscored shortlisted offer."""
-    from jobsift.operators import score_model
     t = _t(spark, base_dir)
     layers = _refreshed(spark, base_dir)
     features = score_model.offer_features(layers.silver, t.company_ratings)

@@ -1,4 +1,4 @@
-"""Board adapters: captured pages of one job board to offer records (B1-B5, U1).
+"""Board adapters: captured pages of one job board to offer records.
 
 Each adapter pairs the board's cards with their latest detail capture and maps the
 board's fields onto the 12 offer fields. Every field fails on its own: a missing page,
@@ -160,7 +160,7 @@ BOARDS = {
 
 
 def all_board_offers(pages: DataFrame) -> DataFrame:
-    """Offer records of every board in one table (U1)."""
+    """Offer records of every board in one table."""
     return reduce(DataFrame.unionByName, [fn(pages) for fn in BOARDS.values()])
 
 

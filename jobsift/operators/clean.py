@@ -1,4 +1,4 @@
-"""Tagging, trimming, rule-driven translation and seniority (P1-P4).
+"""Tagging, trimming, rule-driven translation and seniority.
 
 Each operator is one projection over its input: no shuffle, no Python, so the whole
 chain fuses into a single whole-stage-codegen span over the scan.
@@ -157,7 +157,7 @@ def rules_fit_broadcast(rules: DataFrame) -> bool:
 
 def normalise_attributes(df: DataFrame, rules: DataFrame,
                          cols: list[str] = schemas.ATTRIBUTE_COLUMNS) -> DataFrame:
-    """Trim ``cols`` (P1), then translate them through the ordered rules (P2)."""
+    """Trim ``cols``, then translate them through the ordered rules."""
     resolved = resolve_rule_chain(rules)
     return translate_values(trim_columns(df, cols), resolved, cols,
                             broadcast_rules=rules_fit_broadcast(rules))

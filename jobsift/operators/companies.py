@@ -1,4 +1,4 @@
-"""Company id resolution by normalised name (J2) and its conflicts."""
+"""Company id resolution by normalised name and its conflicts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Repeated postings: groups, duplicates and deduplication (A1, J7, W1, W2).
+"""Repeated postings: groups, duplicates and deduplication.
 
 A posting group is the rows with equal, non-NULL title and company name. The kept row
 of a group is the one with the smallest url (a dense rank of 1 by url).

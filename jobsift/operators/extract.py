@@ -1,4 +1,4 @@
-"""Extraction building blocks: page tables to card and field tables (X1-X12, J1).
+"""Extraction building blocks: page tables to card and field tables.
 
 JSON work stays in the JVM: the embedded document is cut out with a regular
 expression, parsed once with ``try_parse_json`` (NULL when invalid) and read with
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.functions import html as H
+from jobsift.functions.text import list_literal
 
 # The boards whose listing pages hold HTML cards, and the selector of their cards.
 CARD_BOARDS = ("techjobs", "stellenweb", "findwork", "nobsjobs")
@@ -81,7 +82,7 @@ def html_to_text(fragments: pd.Series) -> pd.Series:
     return fragments.map(lambda s: None if s is None else H.fragment_text(s))
 
 
-# --- listing cards (X1, X2, X3) ---------------------------------------------------------
+# --- listing cards ---------------------------------------------------------
 
 CARD_SCHEMA = T.StructType([
     T.StructField("listing_page_id", T.LongType()),
@@ -162,7 +163,7 @@ def explode_listing_cards(pages: DataFrame) -> DataFrame:
             .drop("_root"))
 
 
-# --- praca_hub listing groups (X8) ---------------------------------------------------------
+# --- praca_hub listing groups ---------------------------------------------------------
 
 def explode_grouped_offers(pages: DataFrame) -> DataFrame:
     """One row per offer group of praca_hub listings, keeping the group's first URL."""
@@ -185,7 +186,7 @@ def explode_grouped_offers(pages: DataFrame) -> DataFrame:
                     "listing_url"))
 
 
-# --- detail pages (J1) -----------------------------------------------------------------
+# --- detail pages -----------------------------------------------------------------
 
 def latest_detail_pages(pages: DataFrame) -> DataFrame:
     """``url, detail_page_id``: the latest capture of each detail URL (larger id on ties)."""
@@ -246,7 +247,7 @@ def html_detail_fields(pages: DataFrame, boards=HTML_DETAIL_BOARDS) -> DataFrame
     return details.mapInPandas(_details_of_pages, DETAIL_SCHEMA)
 
 
-# --- JSON detail fields (X6, X7, X9, X10, X11) -------------------------------------------
+# --- JSON detail fields -------------------------------------------
 
 def salary_ranges(offer: Column) -> Column:
     """``from - to`` per employment type, ranges run together; '' when there are none."""
@@ -282,7 +283,6 @@ def find_state_entry(pages: DataFrame) -> DataFrame:
 
 def praca_description(data: Column) -> Column:
     """Paragraph, tasks and requirements of a praca_hub offer, one per line."""
-    from jobsift.functions.text import list_literal
     a = or_empty(vget(data, "$.sections[1].model.paragraphs[0]"))
     b = or_empty(list_literal(vget(data, "$.sections[2].model.bullets", "array<string>")))
     c = or_empty(list_literal(vget(data, "$.sections[3].subSections[0].model.bullets",
@@ -290,7 +290,7 @@ def praca_description(data: Column) -> Column:
     return F.concat_ws("\n", a, b, c)
 
 
-# --- extraction health (A2) -------------------------------------------------------------
+# --- extraction health -------------------------------------------------------------
 
 def extraction_health(pages: DataFrame) -> DataFrame:
     """Per board: listing pages, empty listings, cards, cards without a detail capture,

@@ -1,4 +1,4 @@
-"""Application status history: reports (J6, O1) and rejection (M4).
+"""Application status history: reports and rejection.
 
 The history is a type-2 table: one row per status interval, a NULL end meaning
 current. Rejections are applied set-wise: requests and status rows meet in one

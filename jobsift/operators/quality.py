@@ -1,4 +1,4 @@
-"""Declared integrity rules of the store, checked as set operations (M5).
+"""Declared integrity rules of the store, checked as set operations.
 
 Each rule is one narrow scan, aggregation or anti join producing violation rows
 ``(table_name, check, column_name, row_key)``; the rules are unioned into one plan.

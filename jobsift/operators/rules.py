@@ -1,4 +1,4 @@
-"""Latest-date snapshot and exclusion rules (P5, J3, J4)."""
+"""Latest-date snapshot and exclusion rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Review scores: merging the person's edited sheets into the stored scores (M3)."""
+"""Review scores: merging the person's edited sheets into the stored scores."""
 
 from __future__ import annotations
 

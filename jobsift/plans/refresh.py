@@ -1,4 +1,4 @@
-"""The refresh job and the shortlist built on it (L1, L2, L3, J5, S5).
+"""The refresh job and the shortlist built on it.
 
 ``refresh`` is a lazy plan: tag the stored offers, build silver, resolve company ids
 and flag excluded offers. ``refresh_layers`` runs it and writes the three tables into
