@@ -20,6 +20,11 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+def extended(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A new schema: ``schema`` followed by ``fields`` (the original is left as it is)."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t, True) for n, t in fields])
+
+
 # The 16 columns shared by the stored offer table, silver and the shortlist.
 POSITION_COLUMNS = [
     "position_id", "company_id", "title", "description", "key_words", "k_words_desc",
