@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster run needs a shared folder")
         path = tempfile.mkdtemp(prefix="jobsift-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not (sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None):
         sc.setCheckpointDir(path)
     return path.rstrip("/")
