@@ -87,6 +87,7 @@ def html_to_text(fragments: pd.Series) -> pd.Series:
 CARD_SCHEMA = T.StructType([
     T.StructField("listing_page_id", T.LongType()),
     T.StructField("source_name", T.StringType()),
+    T.StructField("listing_url", T.StringType()),
     T.StructField("card_pos", T.IntegerType()),
     T.StructField("href", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -134,16 +135,17 @@ def _cards(source: str, root: H.Node) -> list[tuple]:
 def _cards_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
-        for page_id, source, doc in zip(pdf["page_id"], pdf["source_name"], pdf["html"]):
+        for page_id, source, url, doc in zip(pdf["page_id"], pdf["source_name"], pdf["url"],
+                                             pdf["html"]):
             for pos, card in enumerate(_cards(source, H.parse(doc)), start=1):
-                rows.append((page_id, source, pos, *card))
+                rows.append((page_id, source, url, pos, *card))
         yield pd.DataFrame(rows, columns=CARD_SCHEMA.fieldNames())
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card of the card-based boards' listing pages, with card-level fields."""
     listings = (pages.where((F.col("kind") == "listing") & F.col("source_name").isin(*CARD_BOARDS))
-                .select("page_id", "source_name", "html"))
+                .select("page_id", "source_name", "url", "html"))
     return listings.mapInPandas(_cards_of_pages, CARD_SCHEMA)
 
 
@@ -153,14 +155,12 @@ def site_root(url: Column) -> Column:
 
 
 def explode_listing_cards(pages: DataFrame) -> DataFrame:
-    """``listing_page_id, source_name, card_pos, url`` with the card's absolute link."""
-    cards = listing_cards(pages)
-    roots = pages.where(F.col("kind") == "listing").select(
-        F.col("page_id").alias("listing_page_id"), site_root(F.col("url")).alias("_root"),
-        F.col("url").alias("listing_url"))
-    return (cards.join(roots, "listing_page_id", "left")
-            .withColumn("url", F.concat(F.col("_root"), F.col("href")))
-            .drop("_root"))
+    """``listing_page_id, source_name, card_pos, url`` with the card's absolute link.
+
+    The listing's own url travels with its cards, so no join is needed to resolve links.
+    """
+    return listing_cards(pages).withColumn(
+        "url", F.concat(site_root(F.col("listing_url")), F.col("href")))
 
 
 # --- praca_hub listing groups ---------------------------------------------------------
