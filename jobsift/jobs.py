@@ -183,7 +183,7 @@ def ingest_offer_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate all records, quarantine the invalid ones and write the merged offer table."""
     t = _t(spark, base_dir)
     run = storage.run_dir(spark, "ingest")
-    valid, rejects = merge.quarantine(t.offer_batches)
+    valid, rejects = merge.quarantine(t.offer_batches, keep=True)
     merge.write_rejects(rejects, f"{run}/rejects")
     return storage.write_parquet(merge.upsert_offers(t.positions, valid), f"{run}/positions")
 
@@ -194,7 +194,7 @@ def daily_upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     records = t.offer_batches
     latest = records.select(F.max("run_date")).scalar()
     run = storage.run_dir(spark, "daily")
-    valid, rejects = merge.quarantine(records.where(F.col("run_date") == latest))
+    valid, rejects = merge.quarantine(records.where(F.col("run_date") == latest), keep=True)
     merge.write_rejects(rejects, f"{run}/rejects")
     merged = merge.upsert_offers(t.positions, valid, as_of=latest,
                                  order=("captured_at", "source_name", "listing_url", "card_pos"))
