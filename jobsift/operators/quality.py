@@ -41,12 +41,14 @@ def cell_checks(df: DataFrame, table: str, not_null_cols: list[str],
 
 
 def duplicates(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
-    """One row per repeated non-NULL value (a value present k times gives one row)."""
-    out = []
-    for c in cols:
-        rep = df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
-        out.append(_v(rep, table, "duplicate", c, F.col(c)))
-    return out
+    """One row per repeated non-NULL value; all key columns of a table in one aggregation."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                         F.col(c).cast("string").alias("row_key"))
+                                for c in cols]))
+    rep = (df.select(pairs.alias("p")).select("p.*").where(F.col("row_key").isNotNull())
+           .groupBy("column_name", "row_key").count().where(F.col("count") > 1))
+    return [rep.select(F.lit(table).alias("table_name"), F.lit("duplicate").alias("check"),
+                       "column_name", "row_key")]
 
 
 def missing_refs(df: DataFrame, table: str, col: str, target: DataFrame,
