@@ -22,11 +22,15 @@ OFFER_COLUMNS = ["listing_page_id", "card_pos", "url", "source_name", "title", "
 
 
 def _with_detail_doc(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cards with their latest detail capture's html and parsed embedded document."""
-    details = X.with_document(pages.where(F.col("kind") == "detail")
-                              .select(F.col("page_id").alias("detail_page_id"), "html"))
-    return (X.attach_detail_pages(cards, pages)
-            .join(details.select("detail_page_id", "html", "json", "doc"), "detail_page_id", "left"))
+    """Cards with their latest detail capture's html and parsed embedded document.
+
+    The document is cut out and parsed after the join, so only detail pages that some
+    card of this board points at are parsed.
+    """
+    details = (pages.where(F.col("kind") == "detail")
+               .select(F.col("page_id").alias("detail_page_id"), "html"))
+    return X.with_document(X.attach_detail_pages(cards, pages)
+                           .join(details, "detail_page_id", "left"))
 
 
 def _finish(df: DataFrame, source: str, **fields: Column) -> DataFrame:
@@ -66,10 +70,10 @@ def offers_techjobs(pages: DataFrame) -> DataFrame:
 
 def offers_stellenweb(pages: DataFrame) -> DataFrame:
     """HTML cards; the detail page is read only for work-from-home cards."""
-    cards = _cards_of(pages, "stellenweb")
-    details = X.html_detail_fields(pages, ["stellenweb"])
-    df = X.attach_detail_pages(cards, pages).join(details, "detail_page_id", "left")
     wfh = F.col("work_from_home").isNotNull()
+    paired = X.attach_detail_pages(_cards_of(pages, "stellenweb"), pages)
+    details = X.html_detail_fields(pages, "stellenweb", only=paired.where(wfh))
+    df = paired.join(details, "detail_page_id", "left")
     return _finish(
         df, "stellenweb",
         category=X.or_empty(F.col("listing_url")),
@@ -83,9 +87,9 @@ def offers_stellenweb(pages: DataFrame) -> DataFrame:
 
 def offers_findwork(pages: DataFrame) -> DataFrame:
     """HTML cards and detail pages; seniority inferred from title and description."""
-    cards = _cards_of(pages, "findwork")
-    details = X.html_detail_fields(pages, ["findwork"])
-    df = X.attach_detail_pages(cards, pages).join(details, "detail_page_id", "left")
+    paired = X.attach_detail_pages(_cards_of(pages, "findwork"), pages)
+    details = X.html_detail_fields(pages, "findwork", only=paired)
+    df = paired.join(details, "detail_page_id", "left")
     title = X.or_empty(F.col("title"))
     description = X.or_empty(F.col("d_description"))
     return _finish(

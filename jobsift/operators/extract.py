@@ -22,7 +22,6 @@ from jobsift.functions.text import list_literal
 # The boards whose listing pages hold HTML cards, and the selector of their cards.
 CARD_BOARDS = ("techjobs", "stellenweb", "findwork", "nobsjobs")
 JSON_DETAIL_BOARDS = ("techjobs", "nobsjobs", "praca_hub")
-HTML_DETAIL_BOARDS = ("stellenweb", "findwork")
 
 EMBEDDED_SCRIPT = r'(?is)<script\b[^>]*\sid\s*=\s*"(__NEXT_DATA__|serverApp-state)"[^>]*>(.*?)</script>'
 LD_JSON_SCRIPT = r'(?is)<script\b[^>]*\stype\s*=\s*"application/ld\+json"[^>]*>(.*?)</script>'
@@ -240,10 +239,23 @@ def _details_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(rows, columns=DETAIL_SCHEMA.fieldNames())
 
 
-def html_detail_fields(pages: DataFrame, boards=HTML_DETAIL_BOARDS) -> DataFrame:
-    """Description, contract type and work time read from HTML detail pages."""
-    details = (pages.where((F.col("kind") == "detail") & F.col("source_name").isin(*boards))
-               .select("page_id", "source_name", "html"))
+def html_detail_fields(pages: DataFrame, board: str,
+                       only: DataFrame | None = None) -> DataFrame:
+    """Description, contract type and work time read from detail pages with ``board``'s
+    selectors.
+
+    ``only`` (a ``detail_page_id`` column) limits parsing to the pages the board's cards
+    point at, whatever board captured them; without it the board's own detail pages
+    are parsed.
+    """
+    details = pages.where(F.col("kind") == "detail")
+    if only is None:
+        details = details.where(F.col("source_name") == board)
+    else:
+        details = details.join(only.select(F.col("detail_page_id").alias("page_id"))
+                               .where(F.col("page_id").isNotNull()).distinct(),
+                               "page_id", "left_semi")
+    details = details.select("page_id", F.lit(board).alias("source_name"), "html")
     return details.mapInPandas(_details_of_pages, DETAIL_SCHEMA)
 
 
