@@ -38,39 +38,47 @@ def tag_description_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalise_offer_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trim the four offer attributes and rewrite them through the ordered translation rules."""
     t = _t(spark, base_dir)
     return clean.normalise_attributes(t.positions, t.translate_rules).select(
         "position_id", *schemas.ATTRIBUTE_COLUMNS)
 
 
 def resolved_translation_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final translation of every distinct trimmed attribute value."""
     t = _t(spark, base_dir)
     return clean.resolved_translation_map(t.positions, t.translate_rules)
 
 
 def classify_seniority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Infer junior, senior or middle from each stored offer's title and description."""
     return clean.classify_seniority(_t(spark, base_dir).positions)
 
 
 # --- repeated postings ----------------------------------------------------------------
 
 def dedupe_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the stored offers deduplication keeps (smallest url per title and company)."""
     return dedup.drop_duplicates(_t(spark, base_dir).positions).select("position_id")
 
 
 def find_duplicate_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of stored offers that repeat an earlier posting of the same title and company."""
     return dedup.find_duplicates(_t(spark, base_dir).positions)
 
 
 def duplicate_offer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company and title pairs posted more than once, with their counts."""
     return dedup.duplicate_keys(_t(spark, base_dir).positions)
 
 
 def duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored offers whose company and title run together match a repeated pair."""
     return dedup.duplicate_candidates(_t(spark, base_dir).positions)
 
 
 def hidden_fresh_reposts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-date offers hidden by an older kept posting of the same title and company."""
     return dedup.hidden_fresh_reposts(_t(spark, base_dir).positions)
 
 
@@ -84,6 +92,7 @@ def build_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_registered_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver offers registered on the most recent date of the whole table."""
     t = _t(spark, base_dir)
     return latest_snapshot(plan.build_silver(t.positions, t.translate_rules))
 
@@ -98,12 +107,14 @@ def flag_unattractive_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_company_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored offer's company id from the rated company with the same normalised name."""
     t = _t(spark, base_dir)
     return companies.resolve_company_ids(t.positions, t.company_ratings).select(
         "position_id", "company_id")
 
 
 def company_match_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated company names that collide after normalisation, with the offers they match."""
     t = _t(spark, base_dir)
     return companies.company_match_conflicts(t.company_ratings, t.positions)
 
@@ -122,6 +133,7 @@ def refresh_layers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, then the shortlist: latest-date silver offers no exclusion rule hits."""
     layers = _refreshed(spark, base_dir)
     return plan.gold_offers(layers.silver, layers.flagged)
 
@@ -139,12 +151,14 @@ def daily_shortlist_export(spark: SparkSession, base_dir: str,
 
 
 def shortlist_with_company_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, then each shortlisted offer with its company's rating."""
     layers = _refreshed(spark, base_dir)
     return plan.shortlist_with_company_rating(plan.gold_offers(layers.silver, layers.flagged),
                                               _t(spark, base_dir).company_ratings)
 
 
 def unscored_shortlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh, then the shortlisted offers without a stored score."""
     layers = _refreshed(spark, base_dir)
     return plan.unscored_shortlist(plan.gold_offers(layers.silver, layers.flagged),
                                    _t(spark, base_dir).assessed_scores)
@@ -157,6 +171,7 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def render_key_words_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each offer record's skill list rendered as the store's brace text."""
     return _records(spark, base_dir).select(
         "run_date", "listing_url", "card_pos", "captured_at", "url",
         brace_text(F.col("key_words")).alias("key_words_text"))
@@ -169,11 +184,13 @@ def quarantine_offer_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined offer records counted per run, board and reason."""
     _, rejects = merge.quarantine(_records(spark, base_dir))
     return monitoring.quarantine_summary(rejects)
 
 
 def assign_position_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids for offer URLs not stored yet, above the stored ids, by first sighting."""
     valid, _ = merge.quarantine(_records(spark, base_dir))
     return merge.new_url_ids(merge.url_summary(valid), _t(spark, base_dir).positions) \
         .select("url", "position_id")
@@ -202,27 +219,32 @@ def daily_upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last sighting, runs, records and boards of every offer URL."""
     t = _t(spark, base_dir)
     return monitoring.offer_lifetimes(t.offer_batches, t.positions)
 
 
 def ignored_payload_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles seen for stored offers that the store ignores (first payload wins)."""
     t = _t(spark, base_dir)
     return monitoring.ignored_payload_changes(t.offer_batches, t.positions)
 
 
 def approx_distinct_urls_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct offer URLs per run and board."""
     return monitoring.approx_distinct_urls(_records(spark, base_dir))
 
 
 # --- applications, scores, review files, integrity -------------------------------------
 
 def application_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every application status row with the offer's title, company and salary."""
     t = _t(spark, base_dir)
     return history.application_history(t.sendouts, t.positions)
 
 
 def active_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current application statuses, sorted for follow-up."""
     t = _t(spark, base_dir)
     return history.active_applications(t.sendouts, t.positions)
 
@@ -261,6 +283,7 @@ def review_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every violation of the store's not-null, length, key and reference rules."""
     t = _t(spark, base_dir)
     return quality.check_constraints(t.positions, t.company_ratings, t.translate_rules,
                                      t.filter_rules, t.assessed_scores, t.sendouts)
@@ -288,20 +311,24 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_embedded_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw JSON of each captured page's data script."""
     return extract.extract_embedded_json(_pages(spark, base_dir))
 
 
 def explode_listing_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per offer card of the card-based boards' listing pages."""
     return extract.explode_listing_cards(_pages(spark, base_dir)).select(
         "listing_page_id", "source_name", "card_pos", "url")
 
 
 def explode_grouped_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per offer group of praca_hub listings, with its first URL."""
     return extract.explode_grouped_offers(_pages(spark, base_dir)).select(
         "listing_page_id", "group_pos", "url", "n_urls", "title", "company_name")
 
 
 def attach_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each card or group with the latest detail capture of its URL."""
     pages = _pages(spark, base_dir)
     return extract.attach_detail_pages(extract.all_cards(pages), pages).select(
         "listing_page_id", "card_pos", "url", "detail_page_id")
@@ -315,6 +342,7 @@ def _json_details(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
 
 
 def format_salary_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salary ranges of each techjobs detail page as one text."""
     offer = extract.vget("doc", "$.props.pageProps.offer", "variant")
     held = offer.isNotNull() & ~F.is_variant_null(offer)
     return (_json_details(spark, base_dir, "techjobs").where(held)
@@ -322,46 +350,56 @@ def format_salary_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_body_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plain description text of each techjobs offer body."""
     body = extract.vget("doc", "$.props.pageProps.offer.body")
     return _json_details(spark, base_dir, "techjobs").select(
         "page_id", "url", extract.or_empty(extract.html_to_text(body)).alias("description"))
 
 
 def compose_praca_description(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Description of each praca_hub detail page from its paragraph and bullet lists."""
     data = extract.vget("doc", "$.props.pageProps.dehydratedState.queries[0].state.data", "variant")
     return _json_details(spark, base_dir, "praca_hub").select(
         "page_id", "url", extract.praca_description(data).alias("description"))
 
 
 def find_state_entry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed-state entry that carries the offer in each nobsjobs detail page."""
     return extract.find_state_entry(_pages(spark, base_dir))
 
 
 def extraction_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per board: empty listings, cards without detail pages, unreadable embedded JSON."""
     return extract.extraction_health(_pages(spark, base_dir))
 
 
 def extract_techjobs_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of techjobs cards and their JSON detail pages."""
     return boards.offers_techjobs(_pages(spark, base_dir))
 
 
 def extract_stellenweb_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of stellenweb cards; detail pages only for remote cards."""
     return boards.offers_stellenweb(_pages(spark, base_dir))
 
 
 def extract_nobsjobs_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of nobsjobs links, keyed JSON state and JSON-LD."""
     return boards.offers_nobsjobs(_pages(spark, base_dir))
 
 
 def extract_praca_hub_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of praca_hub listing groups and their JSON detail pages."""
     return boards.offers_praca_hub(_pages(spark, base_dir))
 
 
 def extract_findwork_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of findwork cards and detail pages, seniority inferred."""
     return boards.offers_findwork(_pages(spark, base_dir))
 
 
 def extract_all_board_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer records of all five boards in one table."""
     return boards.all_board_offers(_pages(spark, base_dir))
 
 
