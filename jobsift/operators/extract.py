@@ -23,7 +23,9 @@ from jobsift.functions.text import list_literal
 CARD_BOARDS = ("techjobs", "stellenweb", "findwork", "nobsjobs")
 JSON_DETAIL_BOARDS = ("techjobs", "nobsjobs", "praca_hub")
 
-EMBEDDED_SCRIPT = r'(?is)<script\b[^>]*\sid\s*=\s*"(__NEXT_DATA__|serverApp-state)"[^>]*>(.*?)</script>'
+# The first data script: its id, quoted with " or ' or bare, then its body up to </script>.
+EMBEDDED_SCRIPT = (r'(?is)<script\b[^>]*?\sid\s*=\s*(["\']?)(__NEXT_DATA__|serverApp-state)\1'
+                   r'(?=[\s/>])[^>]*>(.*?)</script>')
 LD_JSON_SCRIPT = r'(?is)<script\b[^>]*\stype\s*=\s*"application/ld\+json"[^>]*>(.*?)</script>'
 
 # Rows per Arrow batch for page-parsing tasks; pages run to a few hundred KB each.
@@ -42,16 +44,16 @@ def prepare_page_tasks(spark) -> None:
 
 def extract_embedded_json(pages: DataFrame) -> DataFrame:
     """``page_id, script_id, json`` of the first data script with a closing tag."""
-    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 1), F.lit(""))
+    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 2), F.lit(""))
     return pages.select("page_id", sid.alias("script_id"),
-                        F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 2))
+                        F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 3))
                         .alias("json"))
 
 
 def with_document(pages: DataFrame, col: str = "doc") -> DataFrame:
     """Add the parsed embedded document as a variant (NULL when missing or invalid)."""
-    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 1), F.lit(""))
-    raw = F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 2))
+    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 2), F.lit(""))
+    raw = F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 3))
     return pages.withColumn("json", raw).withColumn(col, F.try_parse_json(F.col("json")))
 
 
