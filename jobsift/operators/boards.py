@@ -137,7 +137,7 @@ def offers_nobsjobs(pages: DataFrame) -> DataFrame:
                         "map<string,string>")
     ranges = F.transform(F.map_values(types),
                          lambda v: F.from_json(F.get_json_object(v, "$.range"), "array<string>"))
-    ld = F.try_parse_json(F.regexp_extract(F.col("html"), X.LD_JSON_SCRIPT, 1))
+    ld = F.try_parse_json(F.regexp_extract(F.col("html"), X.LD_JSON_SCRIPT, 2))
     e = X.or_empty
     tasks = list_literal(X.vget(n, "$.specs.dailyTasks", "array<string>"))
     requirements = X.html_to_text(X.vget(n, "$.requirements.description"))

@@ -20,3 +20,13 @@ def test_first_data_script_is_found_exactly(spark):
     got = {r["page_id"]: (r["script_id"], r["json"]) for r in extract_embedded_json(pages).collect()}
     assert got == {1: ("__NEXT_DATA__", '{"a":1}'), 2: (None, None),
                    3: ("serverApp-state", '{"k":{"b":1}}'), 4: (None, None)}
+
+
+def test_json_ld_block_is_found_with_any_quoting(spark):
+    from pyspark.sql import functions as F
+    from jobsift.operators.extract import LD_JSON_SCRIPT
+    df = spark.createDataFrame([("<script type='application/ld+json'>{\"a\":1}</script>",),
+                                ('<script type=application/ld+json>[2]</script>',),
+                                ('<script type="application/ld+jsonx">{}</script>',)], "html string")
+    got = [r[0] for r in df.select(F.regexp_extract("html", LD_JSON_SCRIPT, 2)).collect()]
+    assert got == ['{"a":1}', "[2]", ""]
