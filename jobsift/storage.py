@@ -81,6 +81,21 @@ def latest_commit(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def share_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Write a small file into the shared folder, through Spark's file systems; returns its path.
+
+    With ``SparkContext.addFile`` or ``addPyFile`` every executor then fetches it from there.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'files')}/{name}")
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path.toString()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -92,6 +107,7 @@ def ship_package(spark: SparkSession) -> None:
     executor. A cluster where the package is installed needs nothing more.
     """
     import importlib.util
+    import io
     import os
     import zipfile
 
@@ -99,16 +115,13 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(importlib.util.find_spec("jobsift").origin)
-    base = shared_dir(spark)
-    folder = base if "://" not in base or base.startswith("file:") else tempfile.mkdtemp()
-    folder = folder.removeprefix("file:")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"jobsift-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(path, "w") as zf:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(
+        share_file(spark, f"jobsift-{uuid.uuid4().hex[:8]}.zip", archive.getvalue()))
     _SHIPPED.add(app)
