@@ -3,7 +3,8 @@
 Each distinct shingle set gets MinHash values for several trees. A tree is the list of all sets
 sorted by their values in it, so sets that share a long prefix stand next to each other. Each
 set is compared with its nearest neighbours in every tree: where few sets share a prefix that
-reaches down to short prefixes, in crowded regions only the longest ones count.
+reaches down to short prefixes, in crowded regions only the longest ones count. One bit of every
+MinHash value tells neighbours apart that share little else.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from jobsift.storage import run_dir, ship_package, write_parquet
 TREES, DEPTH = 16, 8
 MIN_PREFIX = 3  # two sets at similarity 0.8 share this much in one of 16 trees but for 1 in 90,000
 NEIGHBOURS = 16  # on each side, in each tree
-FIRST_TREES = 3  # whose direct neighbours are confirmed before all others
+MIN_EQUAL_BITS = 101  # of 128, one per MinHash value; at similarity 0.8, 1 pair in 20,000 has fewer
+FIRST_TREES = 3  # whose direct neighbours are confirmed first, then those of the other trees
 _FACTORS = hashing.mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,16 +54,19 @@ def _sketches(shingle_words: int):
                 yield pd.DataFrame({
                     "doc_id": batch.doc_id.iloc[a:b].array, "n_shingles": sizes,
                     "set_id": _set_ids(values, at),
-                    "forest": [x.tobytes() for x in forest]})
+                    "forest": [x.tobytes() for x in forest],
+                    "bits": [x.tobytes() for x in np.packbits(forest & 1, axis=1)]})
     return run
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of near neighbours in one sorted stretch of the trees."""
-    rows = pd.concat([pd.DataFrame({"tree": [], "prefix": [], "set_id": [], "n": []}), *batches])
-    if len(rows) < 2:
+    batches = [batch for batch in batches if len(batch)]
+    if not batches:
         return
+    rows = pd.concat(batches)
     keys = np.frombuffer(b"".join(rows.prefix), dtype=">u4").reshape(len(rows), DEPTH)
+    bits = np.frombuffer(b"".join(rows.bits), dtype=np.uint64).reshape(len(rows), -1)
     tree, n, ids = (rows[c].to_numpy() for c in ("tree", "n", "set_id"))
     same = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
     shared = same.copy()  # of each row with the one ``step`` rows on
@@ -69,8 +74,10 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if step > 1:
             shared = np.minimum(shared[:-1], same[step - 1:])
         i = np.flatnonzero(shared >= MIN_PREFIX)
+        unequal = np.bitwise_count(bits[i] ^ bits[i + step]).sum(axis=1)
+        i = i[unequal <= TREES * DEPTH - MIN_EQUAL_BITS]
         yield pd.DataFrame({"x": ids[i], "y": ids[i + step], "n": n[i], "m": n[i + step],
-                            "first": (tree[i] < FIRST_TREES) & (step == 1)})
+                            "turn": np.where(tree[i] < FIRST_TREES, 0, 1) if step == 1 else 2})
 
 
 def _shingles(shingle_words: int):
@@ -119,22 +126,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     id_type = documents.schema["doc_id"].dataType.simpleString()
     rows = write_parquet(documents.mapInPandas(
         _sketches(shingle_words),
-        f"doc_id {id_type}, n_shingles bigint, set_id binary, forest binary"), f"{folder}/rows")
+        f"doc_id {id_type}, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
     some = rows.where("n_shingles > 0")
     classes = some.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"),
                                          F.first("n_shingles").alias("n"),
-                                         F.first("forest").alias("forest"))
+                                         F.first("forest").alias("forest"),
+                                         F.first("bits").alias("bits"))
     width = 4 * DEPTH
-    stretches = (classes.select("set_id", "n", F.explode(F.array(*[
+    stretches = (classes.select("set_id", "n", "bits", F.explode(F.array(*[
         F.struct(F.lit(t).alias("tree"), F.substring("forest", t * width + 1, width).alias("prefix"))
-        for t in range(TREES)])).alias("at")).select("at.*", "set_id", "n"))
+        for t in range(TREES)])).alias("at")).select("at.*", "set_id", "n", "bits"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (stretches.repartitionByRange(parts, "tree", "prefix", "set_id")
              .sortWithinPartitions("tree", "prefix", "set_id")
-             .mapInPandas(_neighbours, "x binary, y binary, n bigint, m bigint, first boolean")
+             .mapInPandas(_neighbours, "x binary, y binary, n bigint, m bigint, turn bigint")
              .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
              .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-             .agg(F.max("first").alias("first")))
+             .agg(F.min("turn").alias("turn")))
     pairs = write_parquet(pairs, f"{folder}/pairs")
 
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -144,13 +152,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
             .select("set_id", "text").mapInPandas(_shingles(shingle_words),
                                                   "set_id binary, shingles binary"))
     sets = write_parquet(sets, f"{folder}/sets")
-    links = write_parquet(_confirmed(pairs.where("first"), sets, percent), f"{folder}/links")
-    label = connected_components(links)
-    joined = (pairs.where("not first")
-              .join(label.toDF("a", "of_a"), "a", "left").join(label.toDF("b", "of_b"), "b", "left")
-              .where("of_a is null or of_b is null or of_a <> of_b"))
-    more = write_parquet(_confirmed(joined, sets, percent), f"{folder}/more_links")
-    label = connected_components(links.union(more))
+    links = label = None
+    for turn in range(3):  # pairs that earlier links already connect need no check
+        todo = pairs.where(F.col("turn") == turn)
+        if label is not None:
+            todo = (todo.join(label.toDF("a", "of_a"), "a", "left")
+                    .join(label.toDF("b", "of_b"), "b", "left")
+                    .where("of_a is null or of_b is null or of_a <> of_b"))
+        found = write_parquet(_confirmed(todo, sets, percent), f"{folder}/links{turn}")
+        links = found if links is None else links.union(found)
+        label = connected_components(links)
 
     named = (classes.select("set_id", "doc_id").join(label.toDF("set_id", "component"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
