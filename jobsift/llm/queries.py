@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, near_dedup, quality_classifier
+from jobsift.llm import bpe, near_dedup, quality_classifier, substring_dedup
 from jobsift.llm.tables import fold, read
 
 
@@ -35,3 +35,10 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return (bpe.encode(read(spark, folder, "documents"), path)
             .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return (substring_dedup.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans",
+                    F.sha2("rest.kept", 256).alias("kept_sha256")))
