@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, near_dedup, quality_classifier, substring_dedup
+from jobsift.llm import bpe, decontamination, near_dedup, quality_classifier, substring_dedup
 from jobsift.llm.tables import fold, read
 
 
@@ -42,3 +42,8 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return (substring_dedup.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", "rest.n_bytes", "rest.n_removed", "rest.n_spans",
                     F.sha2("rest.kept", 256).alias("kept_sha256")))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

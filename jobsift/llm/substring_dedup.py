@@ -13,17 +13,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from jobsift.llm import hashing
+from jobsift.llm.membership import members
 from jobsift.storage import run_dir, ship_package, write_parquet
 
 PERIOD = 273
 COVER = [1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256]
 _BASE = 0xD6E8FEB86659FD93
-FILTER_BITS = 27  # the filter of rows with repeats takes 16 MB at most
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -83,6 +83,11 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"row": rows[order[hit]], "at": offsets[order[hit]].astype(np.int32)})
 
 
+def as_text(kept: str | Column) -> Column:
+    """Remaining bytes as text; characters that lost some of their bytes are dropped."""
+    return pandas_udf(lambda k: k.map(lambda data: bytes(data).decode("utf-8", "ignore")), "string")(kept)
+
+
 def _find(texts: DataFrame, choose: Callable, length: int, path: str) -> DataFrame:
     """``(row, anchors)``: the chosen positions whose strings occur more than once."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -93,20 +98,9 @@ def _find(texts: DataFrame, choose: Callable, length: int, path: str) -> DataFra
 
 
 def _is_among(rows: DataFrame):
-    """A test of ``row`` that is true for all given rows and for few others."""
-    bits = min(FILTER_BITS, max(16, int(rows.count() * 16).bit_length()))
-    slot = F.col("row").bitwiseAND((1 << bits) - 1)
-    words = (rows.groupBy(F.shiftright(slot, 5).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(row & 31 as int))")).alias("set")).toPandas())
-    table = np.zeros(1 << (bits - 5), dtype=np.uint32)
-    table[words.word.to_numpy(dtype=np.int64)] = words.set.to_numpy(dtype=np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast(table)
-
-    @pandas_udf("boolean")
-    def test(row: pd.Series) -> pd.Series:
-        slot = row.to_numpy() & ((1 << bits) - 1)
-        return pd.Series((shared.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 == 1)
-    return test("row")
+    """A test of the column ``row`` that is true for all given rows and for few others."""
+    test = members(rows, "row")
+    return pandas_udf(lambda row: pd.Series(test(row.to_numpy())), "boolean")("row")
 
 
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
