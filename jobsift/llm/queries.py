@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontamination, near_dedup, quality_classifier, substring_dedup
+from jobsift.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    url_trust,
+)
 from jobsift.llm.tables import fold, read
 
 
@@ -47,3 +56,30 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three in four ids."""
+    documents = read(spark, folder, "documents")
+    model = language_id.train(documents.where(fold("doc_id", 4) != 2))
+    return (documents.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                             language_id.language(model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's text and the verdict of the quality rules."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
+    return (quality_rules.apply_rules(documents)
+            .select("doc_id", *[f"quality.{c}" for c in counts], F.col("quality.failed").alias("failed_rules"))
+            .select("doc_id", *counts, base_failed.alias("base_failed"),
+                    (~base_failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules"))
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by rule or by the links between hosts."""
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+    return url_trust.judge_urls(read(spark, folder, "pages"), rules)
