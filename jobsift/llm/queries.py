@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from jobsift.llm import (
     bpe,
     decontamination,
+    html_text,
     language_id,
     near_dedup,
+    ngram_lm,
     quality_classifier,
     quality_rules,
     substring_dedup,
@@ -83,3 +85,16 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
     return url_trust.judge_urls(read(spark, folder, "pages"), rules)
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learnt from nine in ten ids."""
+    scores = ngram_lm.score_texts(read(spark, folder, "documents"), fold("doc_id", 10) != 0)
+    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
