@@ -23,7 +23,7 @@ from jobsift.storage import run_dir, ship_package, write_parquet
 MIN_WORD_SHARE = 2e-4
 MIN_NGRAM_SHARE = 2e-6
 DISCOUNT = 0.7
-BLOCK = 16 << 20  # bytes of text whose words are counted together
+BLOCK = 8 << 20  # bytes of text whose words are counted together
 END = np.uint64(0x0E0F0D0C0B0A0908)  # the token after the last word of every text
 
 
