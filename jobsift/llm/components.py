@@ -11,17 +11,23 @@ from jobsift.storage import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``; a component is any of its nodes.
 
-    Every round maps each node to its smallest neighbour and redraws the edges between the
-    images, which at least halves the nodes that still have edges. Only minima per node and
-    joins are used, so hubs and long chains need no more memory than other nodes.
+    Every round maps each node to the first of its neighbours and itself, in a new random order,
+    and redraws the edges between the images; so the nodes that still have edges dwindle by a
+    steady share, in long chains too. Only minima per node and joins are used, so hubs need no
+    more memory than other nodes.
     """
     edges = cut_lineage(edges.where("a <> b").select("a", "b").distinct())
     both = edges.union(edges.select("b", "a"))
     labels = both.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    turn = 0
     while not edges.isEmpty():
+        turn += 1
+        first = F.least(*[F.struct(F.xxhash64(c, F.lit(turn)).alias("order"), F.col(c).alias("node"))
+                          for c in ("a", "b")])
         both = edges.union(edges.select("b", "a"))
         parent = cut_lineage(both.groupBy(F.col("a").alias("old"))
-                             .agg(F.min(F.least("a", "b")).alias("new")))
+                             .agg(F.min(first).alias("first"))
+                             .select("old", F.col("first.node").alias("new")))
         labels = cut_lineage(
             labels.join(parent, F.col("component") == F.col("old"), "left")
             .select("node", F.coalesce("new", "component").alias("component")))
