@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import normalise_name
 
-# Largest rated-company table broadcast to the tasks; a larger one is joined by shuffle.
-MAX_BROADCAST_COMPANIES = 2_000_000
-
 
 def company_keys(companies: DataFrame) -> DataFrame:
     """One row per normalised name: ``_cn, _n`` (how many companies) and ``_cid``."""
@@ -21,22 +18,17 @@ def company_keys(companies: DataFrame) -> DataFrame:
 def resolve_company_ids(df: DataFrame, companies: DataFrame) -> DataFrame:
     """Set ``company_id`` from the rated company with the same normalised name.
 
-    Unmatched rows keep their id. A row matching two companies fails the job: the
-    check is a ``raise_error`` inside the same projection, so it costs no extra pass.
-    The rated companies form a dimension table that is broadcast when it is small,
-    which also keeps a hot company name from landing in one task.
+    Unmatched rows keep their id. An offer that matches two companies fails the job before
+    anything is returned, whatever the caller reads of the result. Spark broadcasts the
+    rated companies if they are small, and splits hot company names if they aren't.
     """
     keys = company_keys(companies)
-    if companies.limit(MAX_BROADCAST_COMPANIES + 1).count() <= MAX_BROADCAST_COMPANIES:
-        keys = F.broadcast(keys)
-    cols = df.columns
+    names = df.select(normalise_name(F.col("company_name")).alias("_cn"))
+    ambiguous = keys.where("_n > 1").join(names, "_cn", "left_semi").first()
+    if ambiguous:
+        raise ValueError(f"company name matches several rated companies: {ambiguous['_cn']}")
     joined = df.withColumn("_cn", normalise_name(F.col("company_name"))).join(keys, "_cn", "left")
-    resolved = (F.when(F.col("_n") > 1,
-                       F.raise_error(F.concat(F.lit("company name matches several rated companies: "),
-                                              F.col("_cn"))).cast("bigint"))
-                .when(F.col("_n") == 1, F.col("_cid"))
-                .otherwise(F.col("company_id")))
-    return joined.withColumn("company_id", resolved).select(*cols)
+    return joined.withColumn("company_id", F.coalesce("_cid", "company_id")).select(*df.columns)
 
 
 def company_match_conflicts(companies: DataFrame, positions: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ CARD_BOARDS = ("techjobs", "stellenweb", "findwork", "nobsjobs")
 JSON_DETAIL_BOARDS = ("techjobs", "nobsjobs", "praca_hub")
 
 # The first data script: its id, quoted with " or ' or bare, then its body up to </script>.
-EMBEDDED_SCRIPT = (r'(?is)<script\b[^>]*?\sid\s*=\s*(["\']?)(__NEXT_DATA__|serverApp-state)\1'
-                   r'(?=[\s/>])[^>]*>(.*?)</script>')
+EMBEDDED_SCRIPT = (r'(?s)<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(["\']?)(__NEXT_DATA__|serverApp-state)\1'
+                   r'(?=[\s/>])[^>]*>(.*?)</(?i:script)>')
 # The first JSON-LD block: a script whose type is application/ld+json, any quoting.
 LD_JSON_SCRIPT = (r'(?is)<script\b[^>]*?\stype\s*=\s*(["\']?)application/ld\+json\1'
                   r'(?=[\s/>])[^>]*>(.*?)</script>')

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ RULE_COLUMNS = {
     "experience": "experience",
 }
 
-# Largest rule table shipped to every task; larger rule tables are rejected.
-MAX_RULES = 10_000
+# Rules shipped to every task at a time, on average; larger rule tables take several passes.
+RULES_PER_PASS = 10_000
 
 
 def latest_snapshot(df: DataFrame, date_col: str = "date_registered") -> DataFrame:
@@ -42,15 +44,22 @@ def flag_by_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 
     A semi join of the candidates with the broadcast rule table on a LIKE test of the
     rule's column: a nested loop over a handful of rules, streamed over the candidates
-    with no shuffle.
+    with no shuffle. There is no limit to the number of rules: they are dealt by hash
+    into blocks of bounded size, each joined on its own.
     """
     r = applying_rules(rules)
-    if r.limit(MAX_RULES + 1).count() > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} exclusion rules")
+    passes = -(-r.count() // RULES_PER_PASS)
     value = F.lower(F.coalesce(*[F.when(F.col("pcolumn") == k, F.col(v))
                                  for k, v in RULE_COLUMNS.items()]))
-    return candidates.join(F.broadcast(r), F.like(value, F.col("_pattern")), "left_semi") \
-        .select("position_id")
+
+    def hits(block: DataFrame) -> DataFrame:
+        return candidates.join(F.broadcast(block), F.like(value, F.col("_pattern")), "left_semi") \
+            .select("position_id")
+
+    if passes <= 1:
+        return hits(r)
+    part = F.pmod(F.xxhash64("id_", "pcolumn", "_pattern"), F.lit(passes))
+    return reduce(DataFrame.union, [hits(r.where(part == i)) for i in range(passes)]).distinct()
 
 
 def drop_flagged(df: DataFrame, flagged: DataFrame) -> DataFrame:
