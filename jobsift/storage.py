@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session (``spark.checkpoint.dir``).
@@ -53,12 +55,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a whole to ``path`` (overwriting) and return a scan of the result."""
+    """Write ``df`` as a whole to ``path`` (overwriting) and return a scan of the result.
+
+    The shuffle files of the write are dropped when it ends, so a job of many steps needs no more
+    disk than its largest step.
+    """
+    spark = df.sparkSession
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def commit(spark: SparkSession, root: str, run_path: str, tables: list[str]) -> None:
