@@ -2,8 +2,9 @@
 
 Any two equal strings of ``length`` bytes share a position of a difference cover: a sparse set of
 offsets in which every distance occurs. So first only the strings at cover positions are sorted,
-one hash bucket at a time, and get their rank: repeated or not. All other suffixes are sorted, again
-by bucket, only where a repeated cover position lies in reach. Strings are compared by 64-bit
+one hash bucket at a time, and marked if repeated. From the repeated ones, longer strings are sorted
+next. A repeated longer string settles all strings inside it, and only its first place takes part in
+the last sort, that of all strings near a repeated cover position. Strings are compared by 64-bit
 fingerprints, so no task holds more than one bucket of numbers, and never the text of others.
 """
 
@@ -42,45 +43,107 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def _repeated(hashes: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the strings that occur more than once, and for each that of the string's first place.
+
+    Places are ordered by row, then offset.
+    """
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    often = np.zeros(len(order), dtype=bool)
+    often[1:] |= same
+    often[:-1] |= same
+    hit = order[often]
+    hit = hit[np.lexsort((offsets[hit], rows[hit], hashes[hit]))]
+    new = np.ones(len(hit), dtype=bool)
+    new[1:] = hashes[hit[1:]] != hashes[hit[:-1]]
+    return hit, hit[np.maximum.accumulate(np.where(new, np.arange(len(hit)), 0))]
+
+
+def _marks(hit: np.ndarray, first: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Offsets of repeated strings; those of later places than the first are stored as ``-1 - offset``."""
+    later = (rows[hit] != rows[first]) | (offsets[hit] != offsets[first])
+    return np.where(later, -1 - offsets[hit], offsets[hit]).astype(np.int32)
+
+
+def _packed(bucket: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row per bucket, with the bytes of its part of each column."""
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], np.arange(parts + 1))
+    some = np.flatnonzero(np.diff(ends))
+    out = pd.DataFrame({"bucket": some})
+    for name, values in columns.items():
+        values = values[order]
+        out[name] = [values[ends[k]: ends[k + 1]].tobytes() for k in some]
+    return out
+
+
 def _bucketed(choose: Callable, length: int, parts: int):
-    """Emit the fingerprints at the positions that ``choose`` names, packed by hash bucket."""
+    """Emit the fingerprints at the positions that ``choose`` names, packed by hash bucket.
+
+    Of strings that a block of texts has more than once, only the first place goes to the hash bucket.
+    All their places are marked as repeated here and dealt by row, so a string that very many texts
+    share does not fill one bucket.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = hashing.encode(batch.text)
-            extra = batch.anchors if "anchors" in batch else [None] * len(batch)
-            extra, rows = list(extra), batch.row.to_numpy()
+            texts, keys = hashing.encode(batch.text), batch.row.to_numpy()
+            marks = [batch[c].to_numpy() for c in batch.columns if c not in ("row", "text")]
             for a, b in hashing.blocks(texts, 4 << 20):
                 found = []
                 for i in range(a, b):
                     if len(texts[i]) < length:
                         continue
-                    at = choose(len(texts[i]), extra[i])
-                    hashes = string_hashes(np.frombuffer(texts[i], dtype=np.uint8), length)
-                    found.append((hashes[at], np.full(len(at), rows[i]), at.astype(np.uint32)))
+                    at = choose(len(texts[i]), *[_offsets(m[i]) for m in marks])
+                    if len(at):
+                        hashes = string_hashes(np.frombuffer(texts[i], dtype=np.uint8), length)
+                        found.append((hashes[at], np.full(len(at), keys[i]), at.astype(np.int32)))
                 if not found:
                     continue
-                hashes, row, at = (np.concatenate(x) for x in zip(*found))
-                bucket = (hashes >> np.uint64(33)).astype(np.int64) % parts
-                order = np.argsort(bucket, kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(parts + 1))
-                hashes, row, at = hashes[order], row[order], at[order]
-                some = np.flatnonzero(np.diff(ends))
-                yield pd.DataFrame({"bucket": some, **{
-                    name: [values[ends[k]: ends[k + 1]].tobytes() for k in some]
-                    for name, values in (("hashes", hashes), ("rows", row), ("offsets", at))}})
+                hashes, rows, at = (np.concatenate(x) for x in zip(*found))
+                hit, first = _repeated(hashes, rows, at)
+                if len(hit):
+                    yield _packed(rows[hit] % parts, parts, rows=rows[hit],
+                                  offsets=_marks(hit, first, rows, at)).assign(hashes=b"")
+                sent = np.ones(len(hashes), dtype=bool)
+                sent[hit] = False
+                sent[first] = True
+                yield _packed((hashes[sent] >> np.uint64(33)).astype(np.int64) % parts, parts,
+                              hashes=hashes[sent], rows=rows[sent], offsets=at[sent])
     return run
 
 
 def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Sort one bucket; returns where its repeated strings stand."""
-    hashes, rows, offsets = (np.frombuffer(b"".join(bucket[c]), dtype=t) for c, t in (
-        ("hashes", np.uint64), ("rows", np.int64), ("offsets", np.uint32)))
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    hit = np.zeros(len(order), dtype=bool)
-    hit[1:] |= same
-    hit[:-1] |= same
-    return pd.DataFrame({"row": rows[order[hit]], "at": offsets[order[hit]].astype(np.int32)})
+    """Sort one bucket; returns the marks of its repeated strings, packed by row."""
+    marked = bucket.hashes.str.len() == 0
+    hashes, rows, offsets = (np.frombuffer(b"".join(bucket.loc[~marked, c]), dtype=t) for c, t in (
+        ("hashes", np.uint64), ("rows", np.int64), ("offsets", np.int32)))
+    hit, first = _repeated(hashes, rows, offsets)
+    marks = np.concatenate((_marks(hit, first, rows, offsets),
+                            np.frombuffer(b"".join(bucket.loc[marked, "offsets"]), dtype=np.int32)))
+    rows = np.concatenate((rows[hit], np.frombuffer(b"".join(bucket.loc[marked, "rows"]), dtype=np.int64)))
+    order = np.argsort(rows, kind="stable")
+    rows, marks = rows[order], marks[order]
+    starts = np.flatnonzero(np.diff(rows, prepend=rows[:1] - 1))
+    return pd.DataFrame({"row": rows[starts], "at": [
+        marks[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(rows)])]})
+
+
+def _offsets(marks) -> np.ndarray:
+    """All marks of a text; none for null."""
+    return np.frombuffer(b"" if marks is None else b"".join(marks), dtype=np.int32).astype(np.int64)
+
+
+def _places(marks: np.ndarray) -> np.ndarray:
+    """The distinct offsets that the marks stand for."""
+    return np.unique(np.where(marks < 0, -1 - marks, marks))
+
+
+def _covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in a stretch of ``width`` that begins at one of the ``starts``."""
+    begun = np.bincount(np.clip(starts, 0, size), minlength=size + 1)
+    ended = np.bincount(np.clip(starts + width, 0, size), minlength=size + 1)
+    return np.cumsum(begun - ended)[:size] > 0
 
 
 def as_text(kept: str | Column) -> Column:
@@ -89,12 +152,12 @@ def as_text(kept: str | Column) -> Column:
 
 
 def _find(texts: DataFrame, choose: Callable, length: int, path: str) -> DataFrame:
-    """``(row, anchors)``: the chosen positions whose strings occur more than once."""
+    """``(row, marks)``: the chosen positions whose strings occur more than once."""
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInPandas(_bucketed(choose, length, parts),
                                "bucket bigint, hashes binary, rows binary, offsets binary")
-    found = packed.groupBy("bucket").applyInPandas(_repeats, "row bigint, at int")
-    return write_parquet(found.groupBy("row").agg(F.collect_list("at").alias("anchors")), path)
+    found = packed.groupBy("bucket").applyInPandas(_repeats, "row bigint, at binary")
+    return write_parquet(found.groupBy("row").agg(F.collect_list("at").alias("marks")), path)
 
 
 def _is_among(rows: DataFrame):
@@ -120,44 +183,44 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     folder = run_dir(spark, "substring_dedup")
     columns = documents.columns
     key = F.xxhash64(*[documents[c].cast("string") for c in columns if c in ("doc_id", "text")])
-    documents = documents.select(F.struct(*[documents[c] for c in columns]).alias("doc"),
-                                 key.alias("row"), documents["text"].alias("text"))
+    documents = documents.select(key.alias("row"), F.struct(*[documents[c] for c in columns]).alias("doc"))
     cover = np.zeros(PERIOD, dtype=bool)
     cover[COVER] = True
 
-    def cover_positions(size: int, _) -> np.ndarray:
+    def cover_positions(size: int) -> np.ndarray:
         return np.flatnonzero(np.resize(cover, size - length + reach + 1))
 
-    def in_reach(size: int, anchors) -> np.ndarray:
-        change = np.zeros(size + 2, dtype=np.int64)
-        anchors = np.unique(np.asarray(anchors))
-        np.add.at(change, np.maximum(anchors - reach, 0), 1)
-        change[anchors + 1] -= 1
-        return np.flatnonzero(np.cumsum(change)[: size - length + 1] > 0)
+    def long_positions(size: int, anchors: np.ndarray) -> np.ndarray:
+        at = _places(anchors)
+        return at[at + length + reach <= size]
+
+    def open_positions(size: int, anchors: np.ndarray, long: np.ndarray) -> np.ndarray:
+        starts = size - length + 1
+        return np.flatnonzero(_covered(_places(anchors) - reach, PERIOD, starts)
+                              & ~_covered(-1 - long[long < 0], PERIOD, starts))
 
-    texts = documents.select("row", "text")
-    ranks = _find(texts, cover_positions, length - reach, f"{folder}/ranks")
-    near = texts.where(_is_among(ranks)).join(ranks, "row")
-    starts = _find(near, in_reach, length, f"{folder}/starts")
+    texts = documents.select("row", "doc.text")
+    anchors = _find(texts, cover_positions, length - reach, f"{folder}/anchors")
+    near = texts.where(_is_among(anchors)).join(anchors.toDF("row", "anchors"), "row")
+    long = _find(near, long_positions, length + reach, f"{folder}/long").toDF("row", "long")
+    short = _find(near.join(long, "row", "left"), open_positions, length, f"{folder}/short").toDF("row", "short")
+    repeats = write_parquet(short.join(long, "row", "full"), f"{folder}/repeats")
 
     @pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
-    def cut(text: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, short: pd.Series, long: pd.Series) -> pd.DataFrame:
         out = []
-        for data, at in zip(hashing.encode(text), anchors):
-            gone = np.zeros(len(data) + 2, dtype=np.int64)
-            if at is not None and len(at):
-                at = np.unique(np.asarray(at))
-                gone[at + 1] += 1
-                gone[at + 1 + length] -= 1
-                lost = np.cumsum(gone)[:-1] > 0
-                kept = np.frombuffer(data, dtype=np.uint8)[~lost[1:]].tobytes()
-                spans = int((lost[1:] & ~lost[:-1]).sum())
-            else:
-                kept, spans = data, 0
+        for data, *marks in zip(hashing.encode(text), short, long):
+            short_at, long_at = (_places(_offsets(m)) for m in marks)
+            kept, spans = data, 0
+            if len(short_at) or len(long_at):
+                lost = _covered(short_at, length, len(data)) | _covered(long_at, length + reach, len(data))
+                kept = np.frombuffer(data, dtype=np.uint8)[~lost].tobytes()
+                spans = int(lost[0]) + int((lost[1:] & ~lost[:-1]).sum())
             out.append((kept, len(data), len(data) - len(kept), spans))
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    test = _is_among(starts)
-    whole = documents.where(~test).withColumn("anchors", F.lit(None).cast("array<int>"))
-    parted = documents.where(test).join(starts, "row", "left").select(*whole.columns)
-    return whole.union(parted).select("doc.*", cut("text", "anchors").alias("rest"))
+    test = _is_among(repeats)
+    none = F.lit(None).cast("array<binary>")
+    whole = documents.where(~test).select("doc", none.alias("short"), none.alias("long"))
+    parted = documents.where(test).join(repeats, "row", "left").select("doc", "short", "long")
+    return whole.union(parted).select("doc.*", cut("doc.text", "short", "long").alias("rest"))

@@ -66,7 +66,7 @@ def test_removed_bytes_equal_a_plain_search(spark):
     passages = [piece(n) for n in (290, 300, 301, 420, 900)]
     texts = [None, "", "ab" * 400, piece(2000)]
     texts += [piece(rng.randrange(400)) + rng.choice(passages) + piece(rng.randrange(300)) for _ in range(25)]
-    texts += [texts[3]]
+    texts += [texts[3], texts[3][200:1500] + piece(50), piece(9) + texts[3][700:1015], texts[3][1400:1710]]
     data, seen = [(t or "").encode() for t in texts], {}
     for d in data:
         for i in range(len(d) - 299):
