@@ -24,6 +24,7 @@ from jobsift.storage import run_dir, ship_package, write_parquet
 
 PERIOD = 273
 COVER = [1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256]
+BLOCK = 1 << 19  # positions that a task holds at a time, and the rest of the last text
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -81,35 +82,42 @@ def _packed(bucket: np.ndarray, parts: int, **columns: np.ndarray) -> pd.DataFra
 def _bucketed(choose: Callable, length: int, parts: int):
     """Emit the fingerprints at the positions that ``choose`` names, packed by hash bucket.
 
-    Of strings that a block of texts has more than once, only the first place goes to the hash bucket.
-    All their places are marked as repeated here and dealt by row, so a string that very many texts
-    share does not fill one bucket.
+    Of strings that occur more than once in ``BLOCK`` positions, only the first place goes to the hash
+    bucket. All their places are marked as repeated here and dealt by row, so a string that very many
+    texts share does not fill one bucket.
     """
+    def pack(found: list) -> Iterator[pd.DataFrame]:
+        hashes, rows, at = (np.concatenate(x) for x in zip(*found))
+        found.clear()
+        hit, first = _repeated(hashes, rows, at)
+        if len(hit):
+            yield _packed(rows[hit] % parts, parts, hashes=np.zeros((len(hit), 0), dtype=np.uint8),
+                          rows=rows[hit], offsets=_marks(hit, first, rows, at))
+        sent = np.ones(len(hashes), dtype=bool)
+        sent[hit] = False
+        sent[first] = True
+        hashes = hashes[sent]
+        yield _packed((hashes >> np.uint64(33)).astype(np.int64) % parts, parts,
+                      hashes=hashes, rows=rows[sent], offsets=at[sent])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, total = [], 0
         for batch in batches:
-            texts, keys = hashing.encode(batch.text), batch.row.to_numpy()
-            marks = [batch[c].to_numpy() for c in batch.columns if c not in ("row", "text")]
-            for a, b in hashing.blocks(texts, 4 << 20):
-                found = []
-                for i in range(a, b):
-                    if len(texts[i]) < length:
-                        continue
-                    at = choose(len(texts[i]), *[_offsets(m[i]) for m in marks])
-                    if len(at):
-                        hashes = string_hashes(np.frombuffer(texts[i], dtype=np.uint8), length)
-                        found.append((hashes[at], np.full(len(at), keys[i]), at.astype(np.int32)))
-                if not found:
+            marks = [batch[c] for c in batch.columns if c not in ("row", "text")]
+            for row, text, *known in zip(batch.row, batch.text, *marks):
+                text = hashing.encode([text])[0]
+                if len(text) < length:
                     continue
-                hashes, rows, at = (np.concatenate(x) for x in zip(*found))
-                hit, first = _repeated(hashes, rows, at)
-                if len(hit):
-                    yield _packed(rows[hit] % parts, parts, rows=rows[hit],
-                                  offsets=_marks(hit, first, rows, at)).assign(hashes=b"")
-                sent = np.ones(len(hashes), dtype=bool)
-                sent[hit] = False
-                sent[first] = True
-                yield _packed((hashes[sent] >> np.uint64(33)).astype(np.int64) % parts, parts,
-                              hashes=hashes[sent], rows=rows[sent], offsets=at[sent])
+                at = choose(len(text), *map(_offsets, known))
+                if len(at):
+                    hashes = string_hashes(np.frombuffer(text, dtype=np.uint8), length)
+                    found.append((hashes[at], np.full(len(at), row), at.astype(np.int32)))
+                    total += len(at)
+                if total >= BLOCK:
+                    yield from pack(found)
+                    total = 0
+        if found:
+            yield from pack(found)
     return run
 
 
@@ -131,7 +139,7 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
 
 def _offsets(marks) -> np.ndarray:
     """All marks of a text; none for null."""
-    return np.frombuffer(b"" if marks is None else b"".join(marks), dtype=np.int32).astype(np.int64)
+    return np.frombuffer(marks or b"", dtype=np.int32).astype(np.int64)
 
 
 def _places(marks: np.ndarray) -> np.ndarray:
@@ -157,7 +165,7 @@ def _find(texts: DataFrame, choose: Callable, length: int, path: str) -> DataFra
     packed = texts.mapInPandas(_bucketed(choose, length, parts),
                                "bucket bigint, hashes binary, rows binary, offsets binary")
     found = packed.groupBy("bucket").applyInPandas(_repeats, "row bigint, at binary")
-    return write_parquet(found.groupBy("row").agg(F.collect_list("at").alias("marks")), path)
+    return write_parquet(found.groupBy("row").agg(F.listagg("at").alias("marks")), path)
 
 
 def _is_among(rows: DataFrame):
@@ -220,7 +228,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     test = _is_among(repeats)
-    none = F.lit(None).cast("array<binary>")
-    whole = documents.where(~test).select("doc", none.alias("short"), none.alias("long"))
-    parted = documents.where(test).join(repeats, "row", "left").select("doc", "short", "long")
-    return whole.union(parted).select("doc.*", cut("doc.text", "short", "long").alias("rest"))
+    data = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
+    whole = documents.where(~test).select("doc.*", F.struct(
+        data.alias("kept"), F.length(data).cast("bigint").alias("n_bytes"),
+        F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans")).alias("rest"))
+    parted = (documents.where(test).join(repeats, "row", "left")
+              .select("doc.*", cut("doc.text", "short", "long").alias("rest")))
+    return whole.union(parted)
