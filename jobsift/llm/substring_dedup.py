@@ -121,19 +121,27 @@ def _bucketed(choose: Callable, length: int, parts: int):
     return run
 
 
-def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Sort one bucket; returns the marks of its repeated strings, packed by row."""
-    marked = bucket.hashes.str.len() == 0
-    hashes, rows, offsets = (np.frombuffer(b"".join(bucket.loc[~marked, c]), dtype=t) for c, t in (
-        ("hashes", np.uint64), ("rows", np.int64), ("offsets", np.int32)))
-    hit, first = _repeated(hashes, rows, offsets)
-    marks = np.concatenate((_marks(hit, first, rows, offsets),
-                            np.frombuffer(b"".join(bucket.loc[marked, "offsets"]), dtype=np.int32)))
-    rows = np.concatenate((rows[hit], np.frombuffer(b"".join(bucket.loc[marked, "rows"]), dtype=np.int64)))
+def _repeats(parts: int):
+    """Sort one bucket; returns the marks of its repeated strings, packed by the part their row belongs to."""
+    def run(bucket: pd.DataFrame) -> pd.DataFrame:
+        marked = bucket.hashes.str.len() == 0
+        hashes, rows, offsets = (np.frombuffer(b"".join(bucket.loc[~marked, c]), dtype=t) for c, t in (
+            ("hashes", np.uint64), ("rows", np.int64), ("offsets", np.int32)))
+        hit, first = _repeated(hashes, rows, offsets)
+        marks = np.concatenate((_marks(hit, first, rows, offsets),
+                                np.frombuffer(b"".join(bucket.loc[marked, "offsets"]), dtype=np.int32)))
+        rows = np.concatenate((rows[hit], np.frombuffer(b"".join(bucket.loc[marked, "rows"]), dtype=np.int64)))
+        return _packed(rows % parts, parts, rows=rows, marks=marks)
+    return run
+
+
+def _by_row(part: pd.DataFrame) -> pd.DataFrame:
+    """The marks of each row of one part."""
+    rows, marks = (np.frombuffer(b"".join(part[c]), dtype=t) for c, t in (("rows", np.int64), ("marks", np.int32)))
     order = np.argsort(rows, kind="stable")
     rows, marks = rows[order], marks[order]
     starts = np.flatnonzero(np.diff(rows, prepend=rows[:1] - 1))
-    return pd.DataFrame({"row": rows[starts], "at": [
+    return pd.DataFrame({"row": rows[starts], "marks": [
         marks[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(rows)])]})
 
 
@@ -164,8 +172,9 @@ def _find(texts: DataFrame, choose: Callable, length: int, path: str) -> DataFra
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInPandas(_bucketed(choose, length, parts),
                                "bucket bigint, hashes binary, rows binary, offsets binary")
-    found = packed.groupBy("bucket").applyInPandas(_repeats, "row bigint, at binary")
-    return write_parquet(found.groupBy("row").agg(F.listagg("at").alias("marks")), path)
+    found = packed.groupBy("bucket").applyInPandas(_repeats(parts), "bucket bigint, rows binary, marks binary")
+    return write_parquet(found.groupBy(F.col("bucket").alias("part")).applyInPandas(
+        _by_row, "row bigint, marks binary"), path)
 
 
 def _is_among(rows: DataFrame):
