@@ -8,6 +8,7 @@ its failure arc leads, at a price, to the next shorter context and in the end to
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm import hashing
-from jobsift.storage import run_dir, ship_package, write_parquet
+from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
 
 MIN_WORD_SHARE = 2e-4
 MIN_NGRAM_SHARE = 2e-6
@@ -29,22 +30,31 @@ END = np.uint64(0x0E0F0D0C0B0A0908)  # the token after the last word of every te
 
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per block of texts: its distinct words, their training counts, and all texts as indexes."""
+    held, size = [], 0
     for batch in batches:
         texts = hashing.encode(batch.text)
-        for a, b in hashing.blocks(texts, BLOCK):
-            parts, ends, total = [], [], 0
-            for i, j in hashing.blocks(texts[a:b]):
-                words, at = hashing.word_hashes(texts[a + i: a + j])
-                parts.append(np.insert(words, at[1:], END))
-                ends += (at[1:] + np.arange(1, j - i + 1) + total).tolist()
-                total += len(parts[-1])
-            words, codes = np.unique(np.concatenate(parts), return_inverse=True)
-            train = np.repeat(batch.train.to_numpy()[a:b], np.diff([0, *ends]))
-            yield pd.DataFrame({
-                "block": [uuid.uuid4().hex], "doc_ids": [batch.doc_id.iloc[a:b].tolist()],
-                "train": [batch.train.iloc[a:b].tolist()], "ends": [ends], "words": [words.view(np.int64)],
-                "counts": [np.bincount(codes[train], minlength=len(words))],
-                "n_train": [int(train.sum())], "codes": [codes.astype(np.int32).tobytes()]})
+        for a, b in hashing.blocks(texts):
+            words, at = hashing.word_hashes(texts[a:b])
+            held.append((np.insert(words, at[1:], END), np.diff(at) + 1,
+                         batch.doc_id.iloc[a:b].tolist(), batch.train.iloc[a:b].tolist()))
+            size += sum(map(len, texts[a:b]))
+            if size >= BLOCK:
+                yield _block(held)
+                held, size = [], 0
+    if held:
+        yield _block(held)
+
+
+def _block(held: list[tuple[np.ndarray, np.ndarray, list, list]]) -> pd.DataFrame:
+    """The row of a block from the words, word counts, ids and training marks of its texts."""
+    tokens, lengths, doc_ids, train = zip(*held)
+    lengths, train = np.concatenate(lengths), list(itertools.chain(*train))
+    words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+    counts = np.bincount(codes[np.repeat(train, lengths)], minlength=len(words))
+    return pd.DataFrame({
+        "block": [uuid.uuid4().hex], "doc_ids": [list(itertools.chain(*doc_ids))], "train": [train],
+        "ends": [np.cumsum(lengths)], "words": [words.view(np.int64)], "counts": [counts],
+        "n_train": [int(counts.sum())], "codes": [codes.astype(np.int32).tobytes()]})
 
 
 def _ids(words: np.ndarray, codes: bytes, frequent: np.ndarray) -> np.ndarray:
@@ -164,11 +174,12 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     ship_package(spark)
     folder = run_dir(spark, "ngram_lm")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    blocks = write_parquet(
-        documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInPandas(
-            _encode, f"block string, doc_ids array<{id_type}>, train array<boolean>, ends array<int>, "
-                     "words array<bigint>, counts array<bigint>, n_train bigint, codes binary"),
-        f"{folder}/blocks")
+    with arrow_batches(spark, 1000):
+        blocks = write_parquet(
+            documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInPandas(
+                _encode, f"block string, doc_ids array<{id_type}>, train array<boolean>, ends array<int>, "
+                         "words array<bigint>, counts array<bigint>, n_train bigint, codes binary"),
+            f"{folder}/blocks")
     n = blocks.agg(F.sum("n_train")).first()[0] or 0
     same = Window.partitionBy("word")
     words = (blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("i", "x"))
@@ -187,9 +198,10 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     count = np.array([c for _, c in top], dtype=float)
     # what single words give up for unseen ones: as much as words seen once have
     discount = min(max(once, 0.5) / max(known, 1), 0.75)
-    ngrams = (blocks.where("n_train > 0").mapInPandas(_ngrams(frequent), "n int, key bigint, count bigint")
-              .groupBy("n", "key").agg(F.sum("count").alias("count"))
-              .where(F.col("count") >= max(2, n * MIN_NGRAM_SHARE)).toPandas())
+    with arrow_batches(spark, 1):
+        ngrams = (blocks.where("n_train > 0").mapInPandas(_ngrams(frequent), "n int, key bigint, count bigint")
+                  .groupBy("n", "key").agg(F.sum("count").alias("count"))
+                  .where(F.col("count") >= max(2, n * MIN_NGRAM_SHARE)).toPandas())
     pairs, triples = (dict(zip(g.key.tolist(), g["count"].tolist())) for g in (
         ngrams[ngrams.n == 2], ngrams[ngrams.n == 3]))
     model = spark.sparkContext.broadcast(
@@ -214,6 +226,7 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
                     "score": np.add.reduceat(score, firsts)})
 
     joined = blocks.join(totals.select("block", "totals.i", "totals.total"), "block")
-    return joined.select("doc_ids", "ends", "words", "codes", "i", "total").mapInPandas(
-        run, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
-             "base_score double, score double")
+    with arrow_batches(spark, 1):
+        return write_parquet(joined.select("doc_ids", "ends", "words", "codes", "i", "total").mapInPandas(
+            run, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                 "base_score double, score double"), f"{folder}/scores")
