@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from jobsift.llm import hashing
 from jobsift.llm.components import connected_components
-from jobsift.storage import run_dir, ship_package, write_parquet
+from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
 
 TREES, DEPTH = 16, 8
 MIN_PREFIX = 3  # two sets at similarity 0.8 share this much in one of 16 trees but for 1 in 90,000
 NEIGHBOURS = 16  # on each side, in each tree
 MIN_EQUAL_BITS = 101  # of 128, one per MinHash value; at similarity 0.8, 1 pair in 20,000 has fewer
+TEXTS_AT_ONCE, PAIRS_AT_ONCE = 1000, 250  # in one Arrow batch; a pair brings two whole shingle sets
 FIRST_TREES = 3  # whose direct neighbours are confirmed first, then those of the other trees
 _FACTORS = hashing.mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) | np.uint64(1)
 
@@ -124,9 +125,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     folder = run_dir(spark, "near_dedup")
     documents = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    rows = write_parquet(documents.mapInPandas(
-        _sketches(shingle_words),
-        f"doc_id {id_type}, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
+    with arrow_batches(spark, TEXTS_AT_ONCE):
+        rows = write_parquet(documents.mapInPandas(
+            _sketches(shingle_words),
+            f"doc_id {id_type}, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
     some = rows.where("n_shingles > 0")
     classes = some.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"),
                                          F.first("n_shingles").alias("n"),
@@ -151,7 +153,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     sets = (documents.join(wanted, documents.doc_id.eqNullSafe(wanted.doc_id))
             .select("set_id", "text").mapInPandas(_shingles(shingle_words),
                                                   "set_id binary, shingles binary"))
-    sets = write_parquet(sets, f"{folder}/sets")
+    with arrow_batches(spark, TEXTS_AT_ONCE):
+        sets = write_parquet(sets, f"{folder}/sets")
     links = label = None
     for turn in range(3):  # pairs that earlier links already connect need no check
         todo = pairs.where(F.col("turn") == turn)
@@ -159,7 +162,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
             todo = (todo.join(label.toDF("a", "of_a"), "a", "left")
                     .join(label.toDF("b", "of_b"), "b", "left")
                     .where("of_a is null or of_b is null or of_a <> of_b"))
-        found = write_parquet(_confirmed(todo, sets, percent), f"{folder}/links{turn}")
+        with arrow_batches(spark, PAIRS_AT_ONCE):
+            found = write_parquet(_confirmed(todo, sets, percent), f"{folder}/links{turn}")
         links = found if links is None else links.union(found)
         label = connected_components(links)
 
