@@ -71,11 +71,8 @@ def offers_techjobs(pages: DataFrame) -> DataFrame:
 def offers_stellenweb(pages: DataFrame) -> DataFrame:
     """HTML cards; the detail page is read only for work-from-home cards."""
     wfh = F.col("work_from_home").isNotNull()
-    # each of the board's detail pages is parsed once, in the same pass as its listings'
-    # cards are split; pairing first would split the listings twice
-    details = X.html_detail_fields(pages, "stellenweb")
-    df = X.attach_detail_pages(_cards_of(pages, "stellenweb"), pages) \
-        .join(details, "detail_page_id", "left")
+    df = X.attach_detail_pages(_cards_of(pages, "stellenweb"), pages)
+    df = df.join(X.html_detail_fields(pages, "stellenweb", only=df.where(wfh)), "detail_page_id", "left")
     return _finish(
         df, "stellenweb",
         category=X.or_empty(F.col("listing_url")),
@@ -89,9 +86,8 @@ def offers_stellenweb(pages: DataFrame) -> DataFrame:
 
 def offers_findwork(pages: DataFrame) -> DataFrame:
     """HTML cards and detail pages; seniority inferred from title and description."""
-    details = X.html_detail_fields(pages, "findwork")
-    df = X.attach_detail_pages(_cards_of(pages, "findwork"), pages) \
-        .join(details, "detail_page_id", "left")
+    df = X.attach_detail_pages(_cards_of(pages, "findwork"), pages)
+    df = df.join(X.html_detail_fields(pages, "findwork", only=df), "detail_page_id", "left")
     title = X.or_empty(F.col("title"))
     description = X.or_empty(F.col("d_description"))
     return _finish(

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.operators import boards, extract
@@ -133,6 +134,14 @@ def test_findwork_seniority_is_case_sensitive_on_title(pages):
     assert got["company_name"] == "Delta"
 
 
+@pytest.mark.parametrize("board, adapter", [("stellenweb", boards.offers_stellenweb),
+                                            ("findwork", boards.offers_findwork)])
+def test_detail_page_stored_under_another_board_is_read(pages, board, adapter):
+    moved = pages.withColumn("source_name", F.when(
+        (F.col("kind") == "detail") & (F.col("source_name") == board), "other").otherwise(F.col("source_name")))
+    assert _by_url(adapter(moved)) == _by_url(adapter(pages))
+
+
 def test_stellenweb_reads_details_only_for_remote_cards(pages):
     got = _by_url(boards.offers_stellenweb(pages))
     assert got["https://s.example/s/1"]["operating_mode"] == "Berlin Home-Office"
