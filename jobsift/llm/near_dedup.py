@@ -26,6 +26,7 @@ NEIGHBOURS = 16  # on each side, in each tree
 MIN_EQUAL_BITS = 101  # of 128, one per MinHash value; at similarity 0.8, 1 pair in 20,000 has fewer
 TEXTS_AT_ONCE, PAIRS_AT_ONCE = 1000, 250  # in one Arrow batch; a pair brings two whole shingle sets
 FIRST_TREES = 3  # whose direct neighbours are confirmed first, then those of the other trees
+_FIRST_ROW = "min(struct(doc_id is null as no_id, doc_id, text_key))"
 _FACTORS = hashing.mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,7 +54,8 @@ def _sketches(shingle_words: int):
                         high = ((values * factor) >> np.uint64(32)).astype(np.uint32)
                         forest[some, j] = np.minimum.reduceat(high, at[some])
                 yield pd.DataFrame({
-                    "doc_id": batch.doc_id.iloc[a:b].array, "n_shingles": sizes,
+                    "doc_id": batch.doc_id.iloc[a:b].array, "text_key": batch.text_key.iloc[a:b].array,
+                    "n_shingles": sizes,
                     "set_id": _set_ids(values, at),
                     "forest": [x.tobytes() for x in forest],
                     "bits": [x.tobytes() for x in np.packbits(forest & 1, axis=1)]})
@@ -110,27 +112,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(run, "a binary, b binary"))
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``documents(doc_id, text)``.
+def _grouped_sets(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sketched rows, and ``(set_id, component, first)`` for every shingle set that is not empty.
 
-    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share at
-    least ``percent`` per cent of their union; ``component_id`` is the smallest ``doc_id``
-    reachable over links. Documents without words (null and empty texts too) have an empty set
-    and are linked with nothing. Rows with a null id take part, but name a group only if no
-    other row does. Equal rows get equal results. Columns other than the two are ignored.
+    ``first`` tells the row of the set with the smallest id, a null id only where there is no other.
     """
     spark = documents.sparkSession
     ship_package(spark)
     folder = run_dir(spark, "near_dedup")
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     with arrow_batches(spark, TEXTS_AT_ONCE):
         rows = write_parquet(documents.mapInPandas(
             _sketches(shingle_words),
-            f"doc_id {id_type}, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
+            f"doc_id {id_type}, text_key bigint, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
     some = rows.where("n_shingles > 0")
-    classes = some.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"),
+    classes = some.groupBy("set_id").agg(F.expr(_FIRST_ROW).alias("first"),
                                          F.first("n_shingles").alias("n"),
                                          F.first("forest").alias("forest"),
                                          F.first("bits").alias("bits"))
@@ -167,9 +164,47 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
         links = found if links is None else links.union(found)
         label = connected_components(links)
 
-    named = (classes.select("set_id", "doc_id").join(label.toDF("set_id", "component"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_id", "component_id")
-    return (some.join(named, "set_id").select("doc_id", "n_shingles", "component_id")
+    return rows, (classes.select("set_id", "first").join(label.toDF("set_id", "component"), "set_id", "left")
+                  .withColumn("component", F.coalesce("component", "set_id")))
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``documents(doc_id, text)``.
+
+    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share at
+    least ``percent`` per cent of their union; ``component_id`` is the smallest ``doc_id``
+    reachable over links. Documents without words (null and empty texts too) have an empty set
+    and are linked with nothing. Rows with a null id take part, but name a group only if no
+    other row does. Equal rows get equal results. Columns other than the two are ignored.
+    """
+    rows, named = _grouped_sets(documents, shingle_words, percent)
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = named.join(smallest, "component").select("set_id", F.col("smallest.doc_id").alias("component_id"))
+    return (rows.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
             .union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
+
+
+def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with exactly one row of each group of near-duplicates, that with the smallest id.
+
+    Rows that repeat an id and a text count as copies, and so do copies without an id. Documents without
+    words stay, each id once; those that have no id either all stay.
+    """
+    rows, named = _grouped_sets(documents, shingle_words, percent)
+    empty = rows.where("n_shingles = 0 and doc_id is not null").groupBy("doc_id").agg(F.expr(_FIRST_ROW).alias("first"))
+    firsts = (named.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+              .union(empty.select("first.*")))
+    counts = rows.groupBy("doc_id", "text_key").agg((F.count("*") > 1).alias("repeated"))
+    same = [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in ("doc_id", "text_key")]
+    firsts = write_parquet(firsts.alias("x").join(counts.alias("y"), same).select("x.doc_id", "x.text_key", "repeated"),
+                           f"{run_dir(documents.sparkSession, 'near_dedup')}/firsts")
+    keyed = documents.select(F.struct(*documents.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+
+    def of(firsts: DataFrame) -> DataFrame:
+        return keyed.alias("x").join(firsts.alias("y"), same, "left_semi")
+
+    nameless = rows.where("n_shingles = 0 and doc_id is null").select("doc_id", "text_key").distinct()
+    return (of(firsts.where("not repeated").select("doc_id", "text_key").union(nameless)).select("doc.*")
+            .union(of(firsts.where("repeated")).groupBy("doc_id", "text_key").agg(F.first("doc").alias("doc"))
+                   .select("doc.*")))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from jobsift.llm import components, decontamination, near_dedup, substring_dedup
 
 SCHEMA = "doc_id bigint, text string, score int"
@@ -51,6 +52,21 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
         assert f(rows.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_copies_without_id_keep_their_text_once(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(150)) for _ in range(4))
+    rows = spark.createDataFrame(
+        [(3, a, 1), (3, a, 1), (4, a + " end", 1), (None, b, 1), (None, b, 1), (None, b + " end", 1), (None, c, 1),
+         (5, c, 1), (3, d, 1), (6, None, 1), (6, None, 1), (7, "", 1), (None, None, 1), (None, "", 1)],
+        "doc_id bigint, text string, n_chars int")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, rows, "")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_strings(spark, left, "").collect()]
+    one_of_b = next(t for i, t in got if i is None and t)
+    assert one_of_b in (b, b + " end")
+    assert sorted(map(str, got)) == sorted(map(str, [
+        (3, a), (None, one_of_b), (5, c), (3, d), (6, None), (7, ""), (None, None), (None, "")]))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (200, 201)]
     random.Random(2).shuffle(edges)
