@@ -1,27 +1,27 @@
 """Main text of web pages, found through the template that the pages of a host share.
 
-Every tag of a page is a token. Tokens that occur equally often on every page of a host form an
-equivalence class; a class whose tokens occur once per page and open and close the same elements is
-part of the host's template. Its elements nest and divide a page into slots. The element whose own slots
-hold most text over all pages of the host is its article; what it holds is extracted, less the
-elements that serve navigation, adverts, notices, forms or comments.
+The elements of a page and the texts of its blocks are tokens, told apart by the elements around them.
+Tokens that occur equally often on every page of a host form an equivalence class. A text belongs to the
+template if an element around it is in its class: wherever that element stands, the same text stands in
+it. What remains are the slots, whose content varies between pages; it is extracted, less the elements
+whose names say that they serve navigation, adverts, notices, forms or comments.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm import hashing
 from jobsift.llm.url_trust import host_of
-from jobsift.storage import run_dir, ship_package, write_parquet
+from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
 
 SIDE_ELEMENTS = set(
     "head nav header footer aside form script style noscript template button select textarea iframe svg "
@@ -35,111 +35,162 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label ma
              "sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
+PLAIN = INLINE | {"p", "li"}  # often left open, so what follows would seem to stand inside them
+MIN_PAGES = 3  # that share a class; fewer may agree by chance
+PAGES_AT_ONCE = 1000  # in one Arrow batch; each brings its host's template
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|template|noscript)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _walk(page: str) -> Iterator[tuple[str | None, tuple[str, ...], bool, str]]:
-    """``(tag, open elements, inside a side element, text before the tag)`` through a page, in order.
+class Element(NamedTuple):
+    name: str
+    token: int  # equal for elements with equal names, classes and roles in equal surroundings
+    parent: int
+    block: int  # the nearest element that is not inline, or itself
+    aside: bool
+    article: bool
 
-    Elements are named with their class, id and role, so that a template can tell them apart. An end
-    tag closes all that was opened inside its element; one without a start is passed over.
+
+def _digest(*parts: object) -> int:
+    data = "\0".join(map(str, parts)).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def _parse(page: str) -> tuple[list[Element], list[tuple[str | None, int, str]]]:
+    """All elements, the page itself first, and ``(tag, element, text before the tag)`` in order.
+
+    An end tag closes all that was opened inside its element; one without a start is passed over.
     """
-    stack: list[tuple[str, str, bool]] = []
-    last = 0
+    elements, parts = [Element("", 0, 0, 0, False, False)], []
+    stack, last = [0], 0
     for m in _TAG.finditer(page):
         text, last = page[last: m.start()], m.end()
-        path, aside = tuple(s[1] for s in stack), bool(stack) and stack[-1][2]
         name = (m[3] or "").lower()
-        if not name:  # comments and scripts don't end a block
-            yield None, path, aside, text
-        elif m[2]:
-            yield name, path, aside, text
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+        parts.append((name or None, stack[-1], text))  # comments and scripts don't end a block
+        if not name:
+            continue
+        if m[2]:
+            for i in range(len(stack) - 1, 0, -1):
+                if elements[stack[i]].name == name:
                     del stack[i:]
                     break
-        else:
-            yield name, path, aside, text
-            if name not in VOID and not m[4].rstrip().endswith("/"):
-                found = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(m[4])} if m[4] else {}
-                side = (aside or name in SIDE_ELEMENTS or found.get("role", "").lower() in SIDE_ROLES
-                        or (name not in ARTICLE and name not in ("body", "html") and any(
-                            SIDE_NAMES.search(found.get(k, "")) for k in ("class", "id"))))
-                stack.append((name, ".".join([name, *(found[k] for k in sorted(found) if k != "id")]), side))
-    yield None, tuple(s[1] for s in stack), bool(stack) and stack[-1][2], page[last:]
+        elif name not in VOID and not m[4].rstrip().endswith("/"):
+            found = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(m[4])} if m[4] else {}
+            up = elements[stack[-1]]
+            aside = (up.aside or name in SIDE_ELEMENTS or found.get("role", "").lower() in SIDE_ROLES
+                     or (name not in ARTICLE and name not in ("body", "html") and any(
+                         SIDE_NAMES.search(found.get(k, "")) for k in ("class", "id"))))
+            token = up.token if name in PLAIN else _digest(
+                up.token, name, found.get("class", ""), found.get("role", ""))
+            elements.append(Element(name, token, stack[-1], up.block if name in INLINE else len(elements),
+                                    aside, up.article or name in ARTICLE))
+            stack.append(len(elements) - 1)
+    parts.append((None, stack[-1], page[last:]))
+    return elements, parts
+
+
+def _block_texts(elements: list[Element], parts: list[tuple[str | None, int, str]]) -> dict[int, int]:
+    """The token of each block's own text, for blocks with text outside side elements."""
+    texts: dict[int, list[str]] = defaultdict(list)
+    for _, at, text in parts:
+        if not elements[at].aside and text and not text.isspace():
+            texts[elements[at].block].append(text)
+    return {b: _digest("text", elements[b].token, " ".join("".join(t).split())) for b, t in texts.items()}
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and element: pages, a digest of its occurrence vector, and the text in its own slots."""
+    """Per host and token: pages, a digest of its occurrence vector in two sums, and the range of page keys."""
     for batch in batches:
-        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        found: dict[tuple[str, int, bool], list[int]] = {}
         for host, key, page in zip(batch.host, batch.page_key, batch.html):
-            count: dict[str, int] = defaultdict(int)
-            size: dict[str, int] = defaultdict(int)
-            before: tuple[str, ...] = ()
-            for _, path, aside, text in _walk(page or ""):
-                if len(path) > len(before):
-                    count[path[-1]] += 1
-                before = path
-                if path and not aside:
-                    size[next((p for p in reversed(path) if p.split(".")[0] not in INLINE | {"p", "br", "li"}),
-                              path[-1])] += len(text.strip())
-            for token, n in count.items():
-                entry = found[host, token]
+            elements, parts = _parse(page)
+            count = Counter((e.token, False) for e in elements if e.name not in PLAIN)
+            count.update((t, True) for t in _block_texts(elements, parts).values())
+            mixed = {n: _digest(key, n) for n in set(count.values())}
+            for (token, is_text), n in count.items():
+                entry = found.setdefault((host, token, is_text), [0, 0, 0, key, key])
                 entry[0] += 1
-                entry[1] ^= int(hashing.mix(np.array([(key ^ n) & (2 ** 64 - 1)], dtype=np.uint64)).view(np.int64)[0])
-                entry[2] = max(entry[2], n)
-                entry[3] += size[token]
+                entry[1] += mixed[n] & 0x7FFFFFFF
+                entry[2] += mixed[n] >> 31 & 0x7FFFFFFF
+                entry[3], entry[4] = min(entry[3], key), max(entry[4], key)
         yield pd.DataFrame([(*k, *v) for k, v in found.items()],
-                           columns=["host", "token", "pages", "vector", "most", "chars"])
+                           columns=["host", "token", "is_text", "pages", "v", "w", "low", "high"])
+
 
+def main_text(page: str | None, template: dict[int, int] | None) -> str:
+    """Text of the page's slots without side elements; ``template`` maps tokens to their classes.
 
-def main_text(page: str | None, root: str | None) -> str:
-    """Text inside the element ``root``, or else the article or the whole body, without side elements."""
-    parts = list(_walk(page or ""))
-    inside = [root is not None and root in path for _, path, _, _ in parts]
-    if not any(inside):
-        inside = [any(p.split(".")[0] in ARTICLE for p in path) for _, path, _, _ in parts]
-    if not any(inside):
-        inside = [True] * len(parts)
+    Without a template the article counts, or else the whole page.
+    """
+    elements, parts = _parse(page or "")
+    fixed = set()
+    if template:
+        for block, token in _block_texts(elements, parts).items():
+            of, at = template.get(token), block
+            while of is not None and template.get(elements[at].token) != of and at:
+                at = elements[at].parent
+            if of is not None and template.get(elements[at].token) == of:
+                fixed.add(block)
+    only_article = not template and any(e.article for e in elements)
     out = []
-    for (tag, _, aside, text), ok in zip(parts, inside):
-        if ok and not aside:
+    for tag, at, text in parts:
+        element = elements[at]
+        if not element.aside and element.block not in fixed and (element.article or not only_article):
             out.append(text)
         if tag is not None and tag not in INLINE:
             out.append(" ")
     return " ".join(html.unescape("".join(out)).split())
 
 
+def _templates(pages: DataFrame) -> DataFrame:
+    """``(host, tokens, classes)``: the classes with elements and texts on at least half of a host's pages.
+
+    Hosts on whose pages no text varies have none.
+    """
+    tokens = (pages.where("html <> ''").select("host", "html", F.xxhash64("html").alias("page_key"))
+              .mapInPandas(_tokens, "host string, token bigint, is_text boolean, pages bigint, v bigint, w bigint, "
+                                    "low bigint, high bigint")
+              .groupBy("host", "token", "is_text").agg(*[F.sum(c).alias(c) for c in ("pages", "v", "w")],
+                                                       F.min("low").alias("low"), F.max("high").alias("high")))
+    tokens = write_parquet(tokens, f"{run_dir(pages.sparkSession, 'html_text')}/tokens")
+    hosts = tokens.groupBy("host").agg(F.max("pages").alias("of_host"), F.count_if("is_text").alias("of_texts"))
+    classes = (tokens.where(f"pages >= {MIN_PAGES} and low <> high")
+               .groupBy("host", "pages", F.xxhash64("pages", "v", "w").alias("class"))
+               .agg(F.collect_list("token").alias("tokens"), F.count_if("is_text").alias("texts"))
+               .where("texts > 0 and texts < size(tokens)"))
+    return (classes.join(hosts, "host").where("2 * pages >= of_host")
+            .groupBy("host", "of_texts").agg(F.sum("texts").alias("texts"), F.flatten(F.collect_list(
+                F.expr("transform(tokens, t -> struct(t as token, class as class))"))).alias("both"))
+            .where("texts < of_texts")
+            .select("host", F.col("both.token").alias("tokens"), F.col("both.class").alias("classes")))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
-    space. Null and empty pages have an empty text. Pages without a host share a template, too; where a
-    page lacks the element that its host's template names, its article or body counts. Equal rows
-    get equal results.
+    space. Null and empty pages have an empty text. Pages without a host share a template, too; where
+    a host has too few pages for one, a page's article or body counts. Equal rows get equal results.
     """
-    ship_package(pages.sparkSession)
-    folder = run_dir(pages.sparkSession, "html_text")
+    spark = pages.sparkSession
+    ship_package(spark)
+    folder = run_dir(spark, "html_text")
     pages = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    tokens = (pages.select("host", "html", F.xxhash64("url", "html").alias("page_key"))
-              .mapInPandas(_tokens, "host string, token string, pages bigint, vector bigint, most bigint, chars bigint")
-              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"),
-                                            F.max("most").alias("most"), F.sum("chars").alias("chars")))
-    classes = (tokens.where("most = 1").groupBy("host", "vector", "pages")
-               .agg(F.max(F.struct("chars", "token")).alias("best")))
-    roots = write_parquet(classes.groupBy("host").agg(F.max("best").alias("best"))
-                          .where("best.chars > 0").select("host", F.col("best.token").alias("root")),
-                          f"{folder}/roots")
+    templates = write_parquet(_templates(pages), f"{folder}/templates")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(p, r if isinstance(r, str) else None) for p, r in zip(batch.html, batch.root)]
+            known: dict[str, dict[int, int] | None] = {}
+            texts = []
+            for host, page, tokens, classes in zip(batch.host, batch.html, batch.tokens, batch.classes):
+                if host not in known:
+                    known[host] = None if tokens is None else dict(zip(tokens.tolist(), classes.tolist()))
+                texts.append(main_text(page, known[host]))
             yield batch[["page_id", "url"]].assign(text=texts)
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(roots, "host", "left").select("page_id", "url", "html", "root")
-            .mapInPandas(run, f"page_id {id_type}, url string, text string"))
+    with arrow_batches(spark, PAGES_AT_ONCE):
+        return write_parquet(pages.join(templates, "host", "left")
+                             .mapInPandas(run, f"page_id {id_type}, url string, text string"), f"{folder}/texts")

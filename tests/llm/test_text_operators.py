@@ -130,6 +130,18 @@ def test_article_without_side_elements(spark):
     assert got == {i: f"A & B{i} Some bold text {i} more" for i in range(5)} | {5: "", 6: "", 7: "Only text"}
 
 
+def test_articles_with_inner_wrappers_are_whole(spark):
+    lead = ("<body><article><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=body><p>Long body text {0}"
+            "</div></article></body>")
+    parts = "<body><article><h1>Title {0}</h1><section>One {0}</section><section>Two {0}</section></article></body>"
+    rows = [(i, f"http://a.org/{i}", lead.format(i)) for i in range(4)]
+    rows += [(i, f"http://b.org/{i}", parts.format(i)) for i in range(4, 8)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Title {i} Lead {i} Long body text {i}" for i in range(4)} | {
+        i: f"Title {i} One {i} Two {i}" for i in range(4, 8)}
+
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     rows = [(1, "http://Good.org/a?x", "<a href='http://near.net/'>"), (2, "http://near.net/", None),
             (3, "http://farm.net/x", "<a href=http://bad.com/de/1>"), (4, "http://bad.com/de/1#t", ""),
