@@ -142,6 +142,19 @@ def test_articles_with_inner_wrappers_are_whole(spark):
         i: f"Title {i} One {i} Two {i}" for i in range(4, 8)}
 
 
+def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
+    page = ("<body><div class=x1><ul><li><a>Home</a><li><a>Shop</a></ul></div>{1}<div class=x2><h1>Title {0}</h1>"
+            "<p>Body {0}</div>{2}<div class=x3>Call us</div></body>")
+    note, reply = "<div class=x4>Closed on Monday</div>", "<div class=x5><b>Written by</b><p>Name {}{}</p></div>"
+    rows = [(i, f"http://a.org/{i}", page.format(i, note * (i > 1), "".join(reply.format(i, j) for j in range(i + 1))))
+            for i in range(6)]
+    rows += [(i, f"http://copies.org/{i}", "<body><div>All the same</div></body>") for i in range(6, 10)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: " ".join([f"Title {i} Body {i}", *(f"Name {i}{j}" for j in range(i + 1))])
+                   for i in range(6)} | {i: "All the same" for i in range(6, 10)}
+
+
 def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     rows = [(1, "http://Good.org/a?x", "<a href='http://near.net/'>"), (2, "http://near.net/", None),
             (3, "http://farm.net/x", "<a href=http://bad.com/de/1>"), (4, "http://bad.com/de/1#t", ""),
