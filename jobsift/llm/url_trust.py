@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsift.storage import cut_lineage
 
+PRECISION = 1e-6  # total change of the scores in one round, of 1 in all
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,8 +36,11 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _spread(seeds: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """PageRank ``(host, score)`` that restarts at ``seeds(host, seed)``; edges are ``(a, b, n)``."""
+def _spread(seeds: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """PageRank ``(host, score)`` that restarts at ``seeds(host, seed)``; edges are ``(a, b, n)``.
+
+    Ends when the scores have settled and no further host is reached.
+    """
     out = edges.groupBy("a").agg(F.sum("n").alias("total"))
     edges = cut_lineage(edges.join(out, "a").select("a", "b", (F.col("n") / F.col("total")).alias("share")))
     total = seeds.agg(F.sum("seed").alias("all"))
@@ -45,15 +49,20 @@ def _spread(seeds: DataFrame, edges: DataFrame, rounds: int, damping: float) ->
     score = seeds.withColumnRenamed("seed", "score")
     if edges.isEmpty():
         return score
-    for _ in range(rounds):
+    none = F.lit(0.0)
+    while True:
         moved = score.join(edges, score.host == edges.a).select(
-            F.col("b").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        score = cut_lineage(seeds.select("host", (F.col("seed") * (1 - damping)).alias("score"))
-                            .union(moved).groupBy("host").agg(F.sum("score").alias("score")))
-    return score
+            F.col("b").alias("host"), F.col("score") * F.col("share") * damping, none)
+        both = cut_lineage(seeds.select("host", (F.col("seed") * (1 - damping)).alias("score"), none.alias("before"))
+                           .union(moved).union(score.select("host", none, "score"))
+                           .groupBy("host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        change, reached = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.count_if(F.col("before") == 0)).first()
+        score = both.select("host", "score")
+        if not reached and (change or 0) < PRECISION:
+            return score
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 10, damping: float = 0.85,
+def judge_urls(pages: DataFrame, rules: dict[str, str], damping: float = 0.85,
                tolerance: float = 1.0) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url, html)``.
 
@@ -76,9 +85,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], rounds: int = 10, dampin
     shares = cut_lineage(judged.where("host <> ''").groupBy("host").agg(
         F.avg(F.coalesce(F.col("verdict") == "allow", F.lit(False)).cast("int")).alias("allowed"),
         F.avg(F.coalesce(F.col("verdict") == "block", F.lit(False)).cast("int")).alias("blocked")))
-    trust = _spread(shares.select("host", F.col("allowed").alias("seed")), edges, rounds, damping)
+    trust = _spread(shares.select("host", F.col("allowed").alias("seed")), edges, damping)
     distrust = _spread(shares.select("host", F.col("blocked").alias("seed")),
-                       edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"), rounds, damping)
+                       edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "n"), damping)
     bad = (distrust.withColumnRenamed("score", "distrust").join(trust, "host", "left")
            .where(F.col("distrust") > tolerance * F.coalesce("score", F.lit(0.0)))
            .select("host", F.lit("block").alias("of_host")))

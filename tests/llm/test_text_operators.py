@@ -165,3 +165,12 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert {i: r.verdict for i, r in got.items()} == {
         1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
     assert (got[1].host, got[1].path, got[1].rule, got[5].host) == ("good.org", "/a", "org/", "")
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/'>") for i in range(14)]
+    rows += [(14, "http://h14.net/", "<a href='http://bad.com/'>"), (15, "http://bad.com/", ""),
+             (16, "http://x.net/", "<a href='http://y.net/'>"), (17, "http://y.net/", "<a href='http://x.net/'>")]
+    got = {r.page_id: r.verdict for r in url_trust.judge_urls(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"), {"com/": "block"}).collect()}
+    assert got == {i: "block" if i < 16 else "allow" for i in range(18)}
