@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobsift.llm import (
     bpe,
     decontamination,
+    filter_audit,
     html_text,
     language_id,
     near_dedup,
@@ -98,3 +99,19 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in each of their 120 orders.
+
+    A: few words; B: words often repeated; C: many capitals; D: special characters; E: repeated text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(F.translate(text, "\t\n\x0b\f\r", " " * 5), " "), lambda w: w != "")
+    sizes = F.transform(F.array(words), lambda w: F.struct(
+        F.size(w).alias("words"), F.size(F.array_distinct(w)).alias("distinct")))[0]
+    documents = read(spark, folder, "documents").select("doc_id", "source", "text", sizes.alias("sizes"))
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    return filter_audit.audit(documents, read(spark, folder, "labels"), {
+        "A": F.col("sizes.words") < 50, "B": 100 * F.col("sizes.distinct") < 65 * F.col("sizes.words"),
+        "C": 100 * capitals > 5 * F.length(text), "D": text.rlike("[#$%&*|]"), "E": None})
