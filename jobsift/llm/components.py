@@ -11,24 +11,24 @@ from jobsift.storage import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``; a component is any of its nodes.
 
-    Every round maps each node to the first of its neighbours and itself, in a new random order,
-    and redraws the edges between the images; so the nodes that still have edges dwindle by a
-    steady share, in long chains too. Only minima per node and joins are used, so hubs need no
+    Every round maps each node to the first of its neighbours and itself, those with most neighbours first and
+    equal ones in a new random order, and redraws the edges between the images. So a star collapses at once, and
+    the nodes of long chains dwindle by a steady share. Only counts, minima and joins are used, so hubs need no
     more memory than other nodes.
     """
-    edges = cut_lineage(edges.where("a <> b").select("a", "b").distinct())
-    both = edges.union(edges.select("b", "a"))
-    labels = both.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    turn = 0
+    edges = cut_lineage(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                        .distinct())
+    labels, turn = None, 0
     while not edges.isEmpty():
         turn += 1
-        first = F.least(*[F.struct(F.xxhash64(c, F.lit(turn)).alias("order"), F.col(c).alias("node"))
-                          for c in ("a", "b")])
         both = edges.union(edges.select("b", "a"))
-        parent = cut_lineage(both.groupBy(F.col("a").alias("old"))
-                             .agg(F.min(first).alias("first"))
-                             .select("old", F.col("first.node").alias("new")))
-        labels = cut_lineage(
+        order = F.struct((-F.count("*")).alias("degree"), F.xxhash64("a", F.lit(turn)).alias("order"),
+                         F.col("a").alias("node"))
+        nodes = cut_lineage(both.groupBy("a").agg(order.alias("own")))
+        first = both.join(nodes.toDF("b", "other"), "b").groupBy("a").agg(F.min("other").alias("other"))
+        parent = cut_lineage(nodes.join(first, "a").select(
+            F.col("a").alias("old"), F.least("own", "other").node.alias("new")))
+        labels = parent.toDF("node", "component") if labels is None else cut_lineage(
             labels.join(parent, F.col("component") == F.col("old"), "left")
             .select("node", F.coalesce("new", "component").alias("component")))
         edges = cut_lineage(
@@ -36,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(parent, F.col("b") == F.col("old")).select("a", F.col("new").alias("b"))
             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct())
-    return labels
+    return edges.toDF("node", "component") if labels is None else labels

@@ -80,7 +80,7 @@ def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
     full = np.zeros(len(hashes), dtype=np.uint64)
     for j in range(k):
         factor = np.uint64(pow(_ODD, j + 1, 1 << 64))
-        full[: len(hashes) - j] += hashes[j:] * factor
+        full[: max(len(hashes) - j, 0)] += hashes[j:] * factor
     owner = np.repeat(np.arange(len(texts)), counts)
     keep = np.arange(len(hashes)) + k <= at[1:][owner]
     short = np.flatnonzero((counts > 0) & (counts < k))
@@ -99,3 +99,13 @@ def shingle_sets(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
             np.not_equal(own[1:], own[:-1], out=first[i + 1: j])
     kept = np.concatenate(([0], np.cumsum(first)))
     return values[first], kept[at]
+
+
+def set_ids(values: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """128-bit digests of the shingle sets that ``shingle_sets`` returns."""
+    digest = np.zeros((len(at) - 1, 2), dtype=np.uint64)
+    some = np.flatnonzero(np.diff(at))
+    if len(some):
+        digest[some, 0] = np.add.reduceat(values, at[some])
+        digest[some, 1] = np.add.reduceat(mix(values), at[some])
+    return [x.tobytes() for x in digest]

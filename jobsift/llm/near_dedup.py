@@ -30,16 +30,6 @@ _FIRST_ROW = "min(struct(doc_id is null as no_id, doc_id, text_key))"
 _FACTORS = hashing.mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) | np.uint64(1)
 
 
-def _set_ids(values: np.ndarray, at: np.ndarray) -> list[bytes]:
-    """128-bit digests of the shingle sets."""
-    digest = np.zeros((len(at) - 1, 2), dtype=np.uint64)
-    some = np.flatnonzero(np.diff(at))
-    if len(some):
-        digest[some, 0] = np.add.reduceat(values, at[some])
-        digest[some, 1] = np.add.reduceat(hashing.mix(values), at[some])
-    return [x.tobytes() for x in digest]
-
-
 def _sketches(shingle_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -56,7 +46,7 @@ def _sketches(shingle_words: int):
                 yield pd.DataFrame({
                     "doc_id": batch.doc_id.iloc[a:b].array, "text_key": batch.text_key.iloc[a:b].array,
                     "n_shingles": sizes,
-                    "set_id": _set_ids(values, at),
+                    "set_id": hashing.set_ids(values, at),
                     "forest": [x.tobytes() for x in forest],
                     "bits": [x.tobytes() for x in np.packbits(forest & 1, axis=1)]})
     return run
@@ -89,7 +79,7 @@ def _shingles(shingle_words: int):
             texts = hashing.encode(batch.text)
             for a, b in hashing.blocks(texts):
                 values, at = hashing.shingle_sets(texts[a:b], shingle_words)
-                own = pd.DataFrame({"set_id": _set_ids(values, at), "shingles": [
+                own = pd.DataFrame({"set_id": hashing.set_ids(values, at), "shingles": [
                     values[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]})
                 yield own[own.set_id.to_numpy() == batch.set_id.to_numpy()[a:b]]
     return run

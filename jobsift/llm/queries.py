@@ -14,6 +14,7 @@ from jobsift.llm import (
     html_text,
     language_id,
     near_dedup,
+    ngram_join,
     ngram_lm,
     quality_classifier,
     quality_rules,
@@ -115,3 +116,8 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit(documents, read(spark, folder, "labels"), {
         "A": F.col("sizes.words") < 50, "B": 100 * F.col("sizes.distinct") < 65 * F.col("sizes.words"),
         "C": 100 * capitals > 5 * F.length(text), "D": text.rlike("[#$%&*|]"), "E": None})
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document, by links between documents that share 85 per cent of their 4-word shingles."""
+    return ngram_join.similar_groups(read(spark, folder, "documents"), shingle_words=4, percent=85)
