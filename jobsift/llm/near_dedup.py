@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, found with an LSH forest and confirmed on full shingle sets.
 
-Each distinct shingle set gets MinHash values for several trees. A tree is the list of all sets
-sorted by their values in it, so sets that share a long prefix stand next to each other. Each
-set is compared with its nearest neighbours in every tree: where few sets share a prefix that
-reaches down to short prefixes, in crowded regions only the longest ones count. One bit of every
-MinHash value tells neighbours apart that share little else.
+Each distinct shingle set gets MinHash values for several trees. A tree is the list of all sets sorted by their
+values in it, so sets that share a long prefix stand next to each other. Each set is compared with its nearest
+neighbours in every tree: where few sets share a prefix that reaches down to short prefixes, in crowded regions
+only the longest ones count. One bit of every MinHash value tells neighbours apart that share little else.
+
+In a crowd a partner can stand further away than any neighbour that is looked at. So the groups which the forest
+finds are joined exactly afterwards, on prefixes of their ordered shingles; sets of one group need no such search.
 """
 
 from __future__ import annotations
@@ -16,146 +18,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm import hashing
-from jobsift.llm.components import connected_components
-from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
+from jobsift.llm import hashing, ngram_join
+from jobsift.storage import arrow_batches, run_dir, write_parquet
 
 TREES, DEPTH = 16, 8
 MIN_PREFIX = 3  # two sets at similarity 0.8 share this much in one of 16 trees but for 1 in 90,000
-NEIGHBOURS = 16  # on each side, in each tree
+NEIGHBOURS = 4  # on each side, in each tree
 MIN_EQUAL_BITS = 101  # of 128, one per MinHash value; at similarity 0.8, 1 pair in 20,000 has fewer
-TEXTS_AT_ONCE, PAIRS_AT_ONCE = 1000, 250  # in one Arrow batch; a pair brings two whole shingle sets
-FIRST_TREES = 3  # whose direct neighbours are confirmed first, then those of the other trees
-_FIRST_ROW = "min(struct(doc_id is null as no_id, doc_id, text_key))"
+SETS_AT_ONCE = 1000  # in one Arrow batch
 _FACTORS = hashing.mix(np.arange(1000, 1000 + TREES * DEPTH, dtype=np.uint64)) | np.uint64(1)
 
 
-def _sketches(shingle_words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = hashing.encode(batch.text)
-            for a, b in hashing.blocks(texts):
-                values, at = hashing.shingle_sets(texts[a:b], shingle_words)
-                sizes = np.diff(at)
-                some = np.flatnonzero(sizes)
-                forest = np.zeros((b - a, TREES * DEPTH), dtype=">u4")
-                if len(some):
-                    for j, factor in enumerate(_FACTORS):
-                        high = ((values * factor) >> np.uint64(32)).astype(np.uint32)
-                        forest[some, j] = np.minimum.reduceat(high, at[some])
-                yield pd.DataFrame({
-                    "doc_id": batch.doc_id.iloc[a:b].array, "text_key": batch.text_key.iloc[a:b].array,
-                    "n_shingles": sizes,
-                    "set_id": hashing.set_ids(values, at),
-                    "forest": [x.tobytes() for x in forest],
-                    "bits": [x.tobytes() for x in np.packbits(forest & 1, axis=1)]})
-    return run
+def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """MinHash values of the sets, with one bit of each."""
+    for batch in batches:
+        if len(batch):
+            values = np.concatenate(batch.shingles.to_list()).view(np.uint64)
+            at = np.cumsum([0, *map(len, batch.shingles)])[:-1]
+            forest = np.empty((len(batch), TREES * DEPTH), dtype=">u4")
+            for j, factor in enumerate(_FACTORS):
+                forest[:, j] = np.minimum.reduceat(((values * factor) >> np.uint64(32)).astype(np.uint32), at)
+            yield pd.DataFrame({"set_id": batch.set_id, "n": batch.n, "forest": [x.tobytes() for x in forest],
+                                "bits": [x.tobytes() for x in np.packbits(forest & 1, axis=1)]})
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of near neighbours in one sorted stretch of the trees."""
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    rows = pd.concat(batches)
-    keys = np.frombuffer(b"".join(rows.prefix), dtype=">u4").reshape(len(rows), DEPTH)
-    bits = np.frombuffer(b"".join(rows.bits), dtype=np.uint64).reshape(len(rows), -1)
-    tree, n, ids = (rows[c].to_numpy() for c in ("tree", "n", "set_id"))
-    same = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
-    shared = same.copy()  # of each row with the one ``step`` rows on
-    for step in range(1, NEIGHBOURS + 1):
-        if step > 1:
-            shared = np.minimum(shared[:-1], same[step - 1:])
-        i = np.flatnonzero(shared >= MIN_PREFIX)
-        unequal = np.bitwise_count(bits[i] ^ bits[i + step]).sum(axis=1)
-        i = i[unequal <= TREES * DEPTH - MIN_EQUAL_BITS]
-        yield pd.DataFrame({"x": ids[i], "y": ids[i + step], "n": n[i], "m": n[i + step],
-                            "turn": np.where(tree[i] < FIRST_TREES, 0, 1) if step == 1 else 2})
-
-
-def _shingles(shingle_words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = hashing.encode(batch.text)
-            for a, b in hashing.blocks(texts):
-                values, at = hashing.shingle_sets(texts[a:b], shingle_words)
-                own = pd.DataFrame({"set_id": hashing.set_ids(values, at), "shingles": [
-                    values[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]})
-                yield own[own.set_id.to_numpy() == batch.set_id.to_numpy()[a:b]]
-    return run
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share at least ``percent`` per cent of their union."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.left, batch.right):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.loc[keep, ["a", "b"]]
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .mapInPandas(run, "a binary, b binary"))
+    before = None
+    for batch in batches:
+        rows = batch if before is None else pd.concat([before, batch])
+        old, before = 0 if before is None else len(before), rows.iloc[-NEIGHBOURS:]
+        if not len(rows):
+            before = None
+            continue
+        keys = np.frombuffer(b"".join(rows.prefix), dtype=">u4").reshape(len(rows), DEPTH)
+        bits = np.frombuffer(b"".join(rows.bits), dtype=np.uint64).reshape(len(rows), -1)
+        tree, n, ids = (rows[c].to_numpy() for c in ("tree", "n", "set_id"))
+        same = np.cumprod(keys[1:] == keys[:-1], axis=1).sum(axis=1) * (tree[1:] == tree[:-1])
+        shared = same.copy()  # of each row with the one ``step`` rows on
+        for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            if step > 1:
+                shared = np.minimum(shared[:-1], same[step - 1:])
+            i = np.flatnonzero(shared >= MIN_PREFIX)
+            i = i[i + step >= old]
+            unequal = np.bitwise_count(bits[i] ^ bits[i + step]).sum(axis=1)
+            i = i[unequal <= TREES * DEPTH - MIN_EQUAL_BITS]
+            yield pd.DataFrame({"x": ids[i], "y": ids[i + step], "n": n[i], "m": n[i + step]})
 
 
 def _grouped_sets(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and ``(set_id, component, first)`` for every shingle set that is not empty.
-
-    ``first`` tells the row of the set with the smallest id, a null id only where there is no other.
-    """
+    """The rows with their sets, and ``(set_id, component, first)`` for every set that is not empty."""
     spark = documents.sparkSession
-    ship_package(spark)
-    folder = run_dir(spark, "near_dedup")
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    with arrow_batches(spark, TEXTS_AT_ONCE):
-        rows = write_parquet(documents.mapInPandas(
-            _sketches(shingle_words),
-            f"doc_id {id_type}, text_key bigint, n_shingles bigint, set_id binary, forest binary, bits binary"), f"{folder}/rows")
-    some = rows.where("n_shingles > 0")
-    classes = some.groupBy("set_id").agg(F.expr(_FIRST_ROW).alias("first"),
-                                         F.first("n_shingles").alias("n"),
-                                         F.first("forest").alias("forest"),
-                                         F.first("bits").alias("bits"))
+    sets = ngram_join.collect_sets(documents, shingle_words, percent)
     width = 4 * DEPTH
-    stretches = (classes.select("set_id", "n", "bits", F.explode(F.array(*[
+    with arrow_batches(spark, SETS_AT_ONCE):
+        sketches = write_parquet(sets.whole.mapInPandas(
+            _sketches, "set_id binary, n bigint, forest binary, bits binary"), f"{sets.folder}/sketches")
+    stretches = (sketches.select("set_id", "n", "bits", F.explode(F.array(*[
         F.struct(F.lit(t).alias("tree"), F.substring("forest", t * width + 1, width).alias("prefix"))
         for t in range(TREES)])).alias("at")).select("at.*", "set_id", "n", "bits"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (stretches.repartitionByRange(parts, "tree", "prefix", "set_id")
-             .sortWithinPartitions("tree", "prefix", "set_id")
-             .mapInPandas(_neighbours, "x binary, y binary, n bigint, m bigint, turn bigint")
-             .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-             .agg(F.min("turn").alias("turn")))
-    pairs = write_parquet(pairs, f"{folder}/pairs")
-
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = (some.join(members, "set_id", "left_semi").groupBy("set_id")
-              .agg(F.min("doc_id").alias("doc_id")))
-    sets = (documents.join(wanted, documents.doc_id.eqNullSafe(wanted.doc_id))
-            .select("set_id", "text").mapInPandas(_shingles(shingle_words),
-                                                  "set_id binary, shingles binary"))
-    with arrow_batches(spark, TEXTS_AT_ONCE):
-        sets = write_parquet(sets, f"{folder}/sets")
-    links = label = None
-    for turn in range(3):  # pairs that earlier links already connect need no check
-        todo = pairs.where(F.col("turn") == turn)
-        if label is not None:
-            todo = (todo.join(label.toDF("a", "of_a"), "a", "left")
-                    .join(label.toDF("b", "of_b"), "b", "left")
-                    .where("of_a is null or of_b is null or of_a <> of_b"))
-        with arrow_batches(spark, PAIRS_AT_ONCE):
-            found = write_parquet(_confirmed(todo, sets, percent), f"{folder}/links{turn}")
-        links = found if links is None else links.union(found)
-        label = connected_components(links)
-
-    return rows, (classes.select("set_id", "first").join(label.toDF("set_id", "component"), "set_id", "left")
-                  .withColumn("component", F.coalesce("component", "set_id")))
+    near = (stretches.repartitionByRange("tree", "prefix", "set_id")
+            .sortWithinPartitions("tree", "prefix", "set_id")
+            .mapInPandas(_neighbours, "x binary, y binary, n bigint, m bigint")
+            .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    return sets.rows, ngram_join.connect(sets, near)
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
@@ -168,11 +95,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5,
     and are linked with nothing. Rows with a null id take part, but name a group only if no
     other row does. Equal rows get equal results. Columns other than the two are ignored.
     """
-    rows, named = _grouped_sets(documents, shingle_words, percent)
-    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = named.join(smallest, "component").select("set_id", F.col("smallest.doc_id").alias("component_id"))
-    return (rows.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
-            .union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
+    return ngram_join.name_groups(*_grouped_sets(documents, shingle_words, percent))
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,7 +105,7 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent
     words stay, each id once; those that have no id either all stay.
     """
     rows, named = _grouped_sets(documents, shingle_words, percent)
-    empty = rows.where("n_shingles = 0 and doc_id is not null").groupBy("doc_id").agg(F.expr(_FIRST_ROW).alias("first"))
+    empty = rows.where("n_shingles = 0 and doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(F.lit(False).alias("no_id"), "doc_id", "text_key")).alias("first"))
     firsts = (named.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
               .union(empty.select("first.*")))
     counts = rows.groupBy("doc_id", "text_key").agg((F.count("*") > 1).alias("repeated"))

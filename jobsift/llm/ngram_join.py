@@ -11,6 +11,7 @@ different groups. Nothing is capped: each link between two groups is found, or o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -225,15 +226,24 @@ def links_between(sets: DataFrame, trees: DataFrame, label: DataFrame, percent:
     return write_parquet(_linked(write_parquet(pairs, f"{folder}/pairs"), sets, percent), f"{folder}/links")
 
 
-def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``documents(doc_id, text)``.
+@dataclass
+class Sets:
+    """What the join keeps of a table: its rows, and the sets that share enough shingles with others.
 
-    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share at least ``percent``
-    per cent of their union; a shorter text is one shingle as a whole. ``component_id`` is the smallest ``doc_id``
-    reachable over links. Texts without words (null and empty ones too) have an empty set and are linked with
-    nothing. Rows with a null id take part, but name a group only if no other row does. Equal rows get equal
-    results, other columns are ignored, and no documents give no rows.
+    ``rows`` has ``(doc_id, text_key, n_shingles, set_id)``, ``whole`` all shingles of a set, ``ordered`` those
+    that others have too, and ``trees`` the trees in which each set stands.
     """
+
+    rows: DataFrame
+    whole: DataFrame
+    ordered: DataFrame
+    trees: DataFrame
+    percent: int
+    folder: str
+
+
+def collect_sets(documents: DataFrame, shingle_words: int, percent: int) -> Sets:
+    """Read ``documents(doc_id, text)`` and prepare the join of their shingle sets."""
     spark = documents.sparkSession
     ship_package(spark)
     folder = run_dir(spark, "ngram_join")
@@ -254,24 +264,50 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
             documents.join(wanted, same[0] & same[1]).select("set_id", "text")
             .mapInPandas(_whole_sets(shingle_words), "set_id binary, n bigint, shingles array<bigint>")
             .dropDuplicates(["set_id"]), f"{folder}/whole")
-    sets = write_parquet(_ordered(whole, percent), f"{folder}/sets")
-    trees = write_parquet(_trees(sets, percent), f"{folder}/trees")
+    ordered = write_parquet(_ordered(whole, percent), f"{folder}/ordered")
+    trees = write_parquet(_trees(ordered, percent), f"{folder}/trees")
+    return Sets(rows.drop("sample"), whole, ordered, trees, percent, folder)
 
-    near = trees.where((F.col("set_id") != F.col("plain.set_id")) & _alike(
-        F.least("left", "plain.left"), F.col("n"), F.col("plain.n"), percent))
-    near = near.select(F.col("set_id").alias("a"), F.col("plain.set_id").alias("b")).distinct()
-    label = connected_components(_linked(near, sets, percent))
-    found = links_between(sets, trees, label, percent, folder)
+
+def connect(sets: Sets, near: DataFrame) -> DataFrame:
+    """``(set_id, component, first)`` for every set that is not empty.
+
+    The pairs ``near(a, b)`` are confirmed first; the trees then give the links between the groups that these
+    form. ``first`` tells the row of the set with the smallest id, a null id only where there is no other.
+    """
+    label = connected_components(_linked(near, sets.ordered, sets.percent))
+    found = links_between(sets.ordered, sets.trees, label, sets.percent, sets.folder)
     of = label.toDF("node", "of")
     between = (found.join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left")
                .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
     joined = connected_components(between).toDF("of", "component")
-
-    named = write_parquet(
-        some.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(label.toDF("set_id", "of"), "set_id", "left")
-        .withColumn("of", F.coalesce("of", "set_id")).join(joined, "of", "left")
-        .select("set_id", "first", F.coalesce("component", "of").alias("component")), f"{folder}/named")
-    groups = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (some.join(named.join(groups, "component").select("set_id", "component_id"), "set_id")
-            .select("doc_id", "n_shingles", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+    return write_parquet(
+        sets.rows.where("n_shingles > 0").groupBy("set_id").agg(first.alias("first"))
+        .join(label.toDF("set_id", "of"), "set_id", "left").withColumn("of", F.coalesce("of", "set_id"))
+        .join(joined, "of", "left").select("set_id", F.coalesce("component", "of").alias("component"), "first"),
+        f"{sets.folder}/named")
+
+
+def name_groups(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for all rows; a group is named by its smallest id."""
+    groups = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    names = named.join(groups, "component").select("set_id", F.col("smallest.doc_id").alias("component_id"))
+    return (rows.where("n_shingles > 0").join(names, "set_id").select("doc_id", "n_shingles", "component_id")
             .union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")))
+
+
+def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``documents(doc_id, text)``.
+
+    Two documents are linked if their sets of distinct ``shingle_words``-word shingles share at least ``percent``
+    per cent of their union; a shorter text is one shingle as a whole. ``component_id`` is the smallest ``doc_id``
+    reachable over links. Texts without words (null and empty ones too) have an empty set and are linked with
+    nothing. Rows with a null id take part, but name a group only if no other row does. Equal rows get equal
+    results, other columns are ignored, and no documents give no rows.
+    """
+    sets = collect_sets(documents, shingle_words, percent)
+    near = sets.trees.where((F.col("set_id") != F.col("plain.set_id")) & _alike(
+        F.least("left", "plain.left"), F.col("n"), F.col("plain.n"), percent))
+    near = near.select(F.col("set_id").alias("a"), F.col("plain.set_id").alias("b")).distinct()
+    return name_groups(sets.rows, connect(sets, near))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from jobsift.llm import ngram_join
+from jobsift.llm import near_dedup, ngram_join
 from tests.llm.test_corpus_operators import shingles
 
 SCHEMA = "doc_id bigint, text string, set_id int"
@@ -72,6 +72,31 @@ def test_walks_find_every_pair_that_is_alike():
         assert alike <= found < {frozenset((i, j)) for i in range(40) for j in range(i)}
 
 
+def test_near_copies_among_many_texts_that_are_somewhat_alike(spark):
+    """Every pair of texts shares a template; only the true copies are alike enough, wherever they stand."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    form = [word() for _ in range(180)]
+    texts = []
+    for _ in range(500):
+        own = form + [word() for _ in range(24)]
+        texts += [" ".join(own), " ".join(own[:-12] + [word() for _ in range(12)])]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(rows, 5, 85).collect()}
+    assert got == {i: i - i % 2 for i in range(1000)}
+
+
+def test_few_texts_in_many_partitions(spark):
+    texts = [" ".join(map(str, range(i, 60))) for i in range(6)]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        got = {r.component_id for r in near_dedup.near_duplicate_groups(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert got == {0}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(3, text, 1), (3, text, 1), (None, text + " x", 2), (None, None, 3), (3, "b", 4),
