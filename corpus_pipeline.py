@@ -28,18 +28,28 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without such strings stay as they are, null ones included.
     """
-    rest = substring_dedup.remove_repeats(docs)
-    text = F.when(F.col("rest.n_removed") > 0, substring_dedup.as_text("rest.kept")).otherwise(F.col("text"))
+    name = "rest"
+    while name in docs.columns:
+        name += "_"
+    rest = substring_dedup.remove_repeats(docs, into=name)
+    cut = F.col(f"{name}.n_removed") > 0
+    text = F.when(cut, substring_dedup.as_text(f"{name}.kept")).otherwise(F.col("text"))
     return (rest.withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("rest.n_removed") > 0, F.length("text"))
-                        .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+            .withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars"))
+                        .cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    Documents are told apart by a digest of their text, so each row is judged by what it holds, also where ids
+    are null or repeated.
+    """
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    leaks = decontamination.find_leaks(docs.select(digest.alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, digest == leaks.leak, "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

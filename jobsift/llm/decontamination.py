@@ -72,9 +72,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, shingle_words: int =
                 hit = np.flatnonzero(known(values))
                 owner = np.searchsorted(at, hit, side="right") - 1
                 some, first = np.unique(owner, return_index=True)
-                yield pd.DataFrame({"doc_id": batch.doc_id.iloc[a + some].array,
-                                    "found": np.split(values[hit].view(np.int64), first[1:])
-                                    if len(some) else []})
+                if len(some):
+                    yield pd.DataFrame({"doc_id": batch.doc_id.iloc[a + some].array,
+                                        "found": np.split(values[hit].view(np.int64), first[1:])})
 
     found = write_parquet(documents.select("doc_id", "text").mapInPandas(
         hits, f"doc_id {doc_type}, found array<bigint>"), f"{folder}/found")

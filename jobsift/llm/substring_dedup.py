@@ -183,14 +183,14 @@ def _is_among(rows: DataFrame):
     return pandas_udf(lambda row: pd.Series(test(row.to_numpy())), "boolean")("row")
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, into: str = "rest") -> DataFrame:
     """``documents`` with a struct column ``rest``: what is left of each ``text``.
 
     A byte goes if it lies in a string of ``length`` UTF-8 bytes that also begins anywhere else, in
     the same text or another; all texts are judged as given. ``rest`` has ``kept`` (the remaining
     bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs). Null texts are empty;
     texts shorter than ``length`` stay whole. Repeated rows are repeats of each other. All other
-    columns pass through; ``length`` must be over 273.
+    columns pass through; where they have a ``rest``, ``into`` names the new column. ``length`` must be over 273.
     """
     reach = PERIOD - 1
     if length <= reach:
@@ -240,7 +240,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     data = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
     whole = documents.where(~test).select("doc.*", F.struct(
         data.alias("kept"), F.length(data).cast("bigint").alias("n_bytes"),
-        F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans")).alias("rest"))
+        F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans")).alias(into))
     parted = (documents.where(test).join(repeats, "row", "left")
-              .select("doc.*", cut("doc.text", "short", "long").alias("rest")))
+              .select("doc.*", cut("doc.text", "short", "long").alias(into)))
     return whole.union(parted)

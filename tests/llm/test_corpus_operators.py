@@ -111,3 +111,23 @@ def test_leaks_equal_a_plain_search(spark, texts):
     got = decontamination.find_leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(
         list(enumerate(items)), "item_id bigint, text string")).collect()
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected and len(expected) > 5
+
+
+def test_benchmark_stage_judges_every_row_by_its_text(spark, tmp_path):
+    rng = random.Random(12)
+    item, clean = (" ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(30)) for _ in range(2))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = spark.createDataFrame([(1, clean, 1), (1, f"so {item} end", 1), (None, item, 1), (None, None, 1), (2, "", 1)],
+                                 "doc_id bigint, text string, item int").repartition(5)
+    got = corpus_pipeline.drop_leaked_benchmarks(spark, rows, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, clean, 1), (None, None, 1), (2, "", 1)]))
+    assert corpus_pipeline.drop_leaked_benchmarks(spark, rows.where("text = ''"), str(tmp_path)).count() == 1
+    assert corpus_pipeline.drop_leaked_benchmarks(spark, rows.limit(0), str(tmp_path)).count() == 0
+
+
+def test_repeated_strings_stage_keeps_a_column_named_like_its_own(spark):
+    text = "".join(random.Random(1).choices("abcdef ", k=900))
+    rows = spark.createDataFrame([(1, text + "x", 901, "r"), (2, text + "y", 901, "s")],
+                                 "doc_id bigint, text string, n_chars int, rest string")
+    got = corpus_pipeline.cut_repeated_strings(spark, rows, "").collect()
+    assert sorted(map(tuple, got)) == [(1, "x", 1, "r"), (2, "y", 1, "s")]
