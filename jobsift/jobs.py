@@ -20,6 +20,7 @@ from jobsift.sources import jdbc, review_csv
 from jobsift.functions.text import brace_text
 from jobsift.operators.rules import latest_snapshot
 from jobsift.plans import refresh as plan
+from jobsift.snapshots import Store
 from jobsift.sources.tables import Tables
 from jobsift.streaming import ingest
 
@@ -123,8 +124,8 @@ def company_match_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _refreshed(spark: SparkSession, base_dir: str) -> plan.Layers:
     t = _t(spark, base_dir)
-    return plan.refresh_layers(spark, t.positions, t.translate_rules, t.company_ratings,
-                               t.filter_rules, storage.run_dir(spark, "store"))
+    return plan.refresh_layers(Store.of(spark, base_dir), t.positions, t.translate_rules,
+                               t.company_ratings, t.filter_rules)
 
 
 def refresh_layers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -443,8 +444,8 @@ def end_to_end_daily_run(spark: SparkSession, base_dir: str,
     run = storage.run_dir(spark, "daily_run")
     bronze = _ingest_pages(spark, base_dir, run)
     t = _t(spark, base_dir)
-    layers = plan.refresh_layers(spark, bronze, t.translate_rules, t.company_ratings,
-                                 t.filter_rules, f"{run}/store")
+    layers = plan.refresh_layers(Store.of(spark, base_dir), bronze, t.translate_rules,
+                                 t.company_ratings, t.filter_rules)
     scored = plan.attach_scores(plan.gold_offers(layers.silver, layers.flagged), t.assessed_scores)
     scored = storage.write_parquet(scored, f"{layers.path}/shortlist")
     plan.export_review_csv(scored, f"{layers.path}/export", as_of)

@@ -1,23 +1,26 @@
 """The refresh job and the shortlist built on it.
 
 ``refresh`` is a lazy plan: tag the stored offers, build silver, resolve company ids
-and flag excluded offers. ``refresh_layers`` runs it and writes the three tables into
-a fresh run folder, recording a commit only when all three are written; a failure
-(for example an ambiguous company name) leaves the previously committed run in place.
+and flag excluded offers. ``refresh_layers`` runs it and commits the three tables
+together; a failure (for example an ambiguous company name) leaves the last commit in
+place. ``daily_run`` first merges new offer records into the offer table that the last
+run stored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift import schemas, storage
+from jobsift import schemas
 from jobsift.operators.clean import normalise_attributes, tag_keywords
 from jobsift.operators.companies import resolve_company_ids
 from jobsift.operators.dedup import drop_duplicates
+from jobsift.operators.merge import quarantine, upsert_offers, write_rejects
 from jobsift.operators.rules import drop_flagged, flag_by_rules, latest_snapshot
+from jobsift.snapshots import Snapshot, Store
 
 
 def build_silver(bronze: DataFrame, translations: DataFrame) -> DataFrame:
@@ -47,23 +50,54 @@ def refresh(bronze: DataFrame, translations: DataFrame, companies: DataFrame,
     return Layers(tagged, silver, flag_unattractive(silver, rules))
 
 
-def refresh_layers(spark: SparkSession, bronze: DataFrame, translations: DataFrame,
-                   companies: DataFrame, rules: DataFrame, root: str) -> Layers:
-    """Run the refresh and commit tagged bronze, silver and excluded ids together.
+def refresh_layers(store: Store, bronze: DataFrame, translations: DataFrame, companies: DataFrame,
+                   rules: DataFrame, after: int | None = None) -> Layers:
+    """Run the refresh and commit tagged bronze, silver and excluded ids to ``store`` together.
 
-    Silver is stored sorted by ``date_registered`` within each file, so the Parquet
-    min/max statistics let the latest-date filter of the shortlist skip row groups;
-    partitioning by date would instead write one small file per date and task.
+    ``after`` is the commit that ``bronze`` was made from, if any. Silver is stored sorted by
+    ``date_registered`` within each file, so the Parquet min/max statistics let the latest-date
+    filter of the shortlist skip row groups; partitioning by date would instead write one small
+    file per date and task.
     """
-    run = f"{root}/runs/{storage.new_run_id()}"
-    tagged = storage.write_parquet(tag_keywords(bronze), f"{run}/positions")
-    silver_plan = resolve_company_ids(build_silver(tagged, translations), companies)
-    silver = storage.write_parquet(silver_plan.sortWithinPartitions("date_registered"),
-                                   f"{run}/positions_silver")
-    flagged = storage.write_parquet(flag_unattractive(silver, rules),
-                                    f"{run}/unattractive_positions")
-    storage.commit(spark, root, run, ["positions", "positions_silver", "unattractive_positions"])
-    return Layers(tagged, silver, flagged, run)
+    with store.change(after) as change:
+        tagged = change.write("positions", tag_keywords(bronze))
+        silver = change.write("positions_silver", resolve_company_ids(
+            build_silver(tagged, translations), companies).sortWithinPartitions("date_registered"))
+        flagged = change.write("unattractive_positions", flag_unattractive(silver, rules))
+    return Layers(tagged, silver, flagged, change.folder)
+
+
+def daily_run(store: Store, positions: DataFrame, records: DataFrame, translations: DataFrame,
+              companies: DataFrame, rules: DataFrame) -> Layers:
+    """Merge new offer records into the stored offers and refresh, as one commit.
+
+    The offer table of the last commit is continued, so offers keep their ids and first
+    payloads from run to run; an empty store starts from ``positions``. Records that can't be
+    stored are written next to the tables with their reasons.
+    """
+    last = store.latest()
+    stored = last.table("positions") if last else positions
+    valid, rejects = quarantine(records)
+    layers = refresh_layers(store, upsert_offers(stored, valid), translations, companies, rules,
+                            after=last.version if last else 0)
+    write_rejects(rejects, f"{layers.path}/rejects")
+    return layers
+
+
+def shortlist_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Every offer on the shortlist of either snapshot: ``new``, ``kept`` or ``gone``.
+
+    An offer is told by its url; of the rows that share one, the smallest id counts.
+    """
+    def shortlist(snapshot: Snapshot, side: str) -> DataFrame:
+        gold = gold_offers(snapshot.table("positions_silver"), snapshot.table("unattractive_positions"))
+        return gold.groupBy("url").agg(F.min(F.struct("position_id", "title", "company_name")).alias(side))
+
+    both = shortlist(before, "old").join(shortlist(after, "new"), "url", "full")
+    offer = F.coalesce("new", "old")
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone").otherwise("kept")
+    return both.select("url", offer.position_id.alias("position_id"), offer.title.alias("title"),
+                       offer.company_name.alias("company_name"), change.alias("change"))
 
 
 def gold_offers(silver: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Where jobs write: the shared folder, lineage cuts and all-or-nothing commits.
+"""Where jobs write: the shared folder, run folders and lineage cuts.
 
-Every write goes under the folder the cluster names in ``spark.checkpoint.dir``. Jobs
-write each run to a fresh folder and record a commit only after all of its tables are
-written, so a failed run leaves the previous committed tables in place.
+Every write goes under the folder the cluster names in ``spark.checkpoint.dir``, into a
+fresh folder for each run. Tables that change together are committed by ``snapshots``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -90,39 +88,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def commit(spark: SparkSession, root: str, run_path: str, tables: list[str]) -> None:
-    """Record that every table of ``run_path`` is complete; readers only see committed runs."""
-    (spark.range(1)
-     .select(F.lit(run_path).alias("run_path"),
-             F.current_timestamp().alias("committed_at"),
-             F.lit(",".join(tables)).alias("tables"))
-     .write.mode("append").parquet(f"{root}/_commits"))
-
-
-def latest_commit(spark: SparkSession, root: str) -> str | None:
-    """The run folder of the most recent commit under ``root``, if any."""
+def write_file(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write a small file through Spark's file systems; returns its path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
     try:
-        row = (spark.read.parquet(f"{root}/_commits")
-               .orderBy(F.col("committed_at").desc(), F.col("run_path").desc())
-               .select("run_path").first())
-    except Exception:  # no commit yet
-        return None
-    return row[0] if row else None
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return target.toString()
 
 
 def share_file(spark: SparkSession, name: str, data: bytes) -> str:
-    """Write a small file into the shared folder, through Spark's file systems; returns its path.
+    """Write a small file into the shared folder; returns its path.
 
     With ``SparkContext.addFile`` or ``addPyFile`` every executor then fetches it from there.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{run_dir(spark, 'files')}/{name}")
-    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
-    try:
-        out.write(bytearray(data))
-    finally:
-        out.close()
-    return path.toString()
+    return write_file(spark, f"{run_dir(spark, 'files')}/{name}", data)
 
 
 _SHIPPED: set[str] = set()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobsift import schemas, storage
 from jobsift.operators import history, merge
 from jobsift.plans import refresh as plan
+from jobsift.snapshots import Store
 from jobsift.sources.tables import Tables
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_root
@@ -21,10 +22,10 @@ def tables(spark):
 
 
 def test_refresh_fails_whole_on_ambiguous_company(spark, tables):
-    root = storage.run_dir(spark, "atomic")
-    plan.refresh_layers(spark, tables.positions, tables.translate_rules, tables.company_ratings,
-                        tables.filter_rules, root)
-    good = storage.latest_commit(spark, root)
+    store = Store(spark, storage.run_dir(spark, "atomic"))
+    plan.refresh_layers(store, tables.positions, tables.translate_rules, tables.company_ratings,
+                        tables.filter_rules)
+    before = store.latest()
     norm = F.trim(F.lower("company_name"))
     matched = (tables.company_ratings.select(norm.alias("n"), "company_name")
                .join(tables.positions.select(norm.alias("n")), "n", "left_semi").first())
@@ -34,9 +35,10 @@ def test_refresh_fails_whole_on_ambiguous_company(spark, tables):
                                     None, None)], schemas.COMPANY_RATINGS)
     companies = tables.company_ratings.unionByName(clash)
     with pytest.raises(Exception):
-        plan.refresh_layers(spark, tables.positions, tables.translate_rules, companies,
-                            tables.filter_rules, root)
-    assert storage.latest_commit(spark, root) == good
+        plan.refresh_layers(store, tables.positions, tables.translate_rules, companies,
+                            tables.filter_rules)
+    assert store.latest() == before
+    assert before.table("positions_silver").count() > 0
 
 
 def test_ingest_is_idempotent_and_keeps_ids(spark, tables):
