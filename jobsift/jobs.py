@@ -9,19 +9,20 @@ write their results into a fresh run folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas, storage
 from jobsift.operators import (boards, clean, companies, dedup, extract, history, merge,
-                               monitoring, quality, score_model, scores)
+                               monitoring, quality, score_model, scores, skills)
 from jobsift.sources import jdbc, review_csv
 from jobsift.functions.text import brace_text
 from jobsift.operators.rules import latest_snapshot
 from jobsift.plans import refresh as plan
 from jobsift.snapshots import Store
-from jobsift.sources.tables import Tables
+from jobsift.sources.tables import Tables, run_query
 from jobsift.streaming import ingest
 
 
@@ -142,13 +143,16 @@ def gold_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_shortlist_export(spark: SparkSession, base_dir: str,
                            as_of: _dt.date | None = None) -> DataFrame:
     """Refresh, then export the shortlist with stored scores as ``data<yy_MM_dd>`` CSV."""
-    as_of = as_of or _dt.date.today()
+    return export_shortlist(spark, base_dir, as_of or _dt.date.today())[0]
+
+
+def export_shortlist(spark: SparkSession, base_dir: str, as_of: _dt.date) -> tuple[DataFrame, str]:
+    """The refreshed shortlist with stored scores, and the path of its CSV export."""
     layers = _refreshed(spark, base_dir)
     scored = plan.attach_scores(plan.gold_offers(layers.silver, layers.flagged),
                                 _t(spark, base_dir).assessed_scores)
     scored = storage.write_parquet(scored, f"{layers.path}/shortlist")
-    plan.export_review_csv(scored, f"{layers.path}/export", as_of)
-    return scored
+    return scored, plan.export_review_csv(scored, f"{layers.path}/export", as_of)
 
 
 def shortlist_with_company_rating(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,6 +235,11 @@ def ignored_payload_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.ignored_payload_changes(t.offer_batches, t.positions)
 
 
+def skill_demand_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers that ask for each skill, per month, and their share."""
+    return skills.skill_demand(_records(spark, base_dir))
+
+
 def approx_distinct_urls_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct offer URLs per run and board."""
     return monitoring.approx_distinct_urls(_records(spark, base_dir))
@@ -266,14 +275,21 @@ def reject_applications_just_closed(spark: SparkSession, base_dir: str) -> DataF
     return _reject(spark, base_dir, "just_closed")
 
 
-def import_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge edited review sheets into the stored scores and report rejected sheets."""
+def _merge_sheets(spark: SparkSession, base_dir: str, sheets: DataFrame) -> DataFrame:
     t = _t(spark, base_dir)
     run = storage.run_dir(spark, "scores")
-    rejected = storage.write_parquet(scores.rejected_sheets(t.review_sheets, t.positions),
-                                     f"{run}/rejected_sheets")
-    merged = scores.merge_scores(t.assessed_scores, t.review_sheets, rejected)
-    return storage.write_parquet(merged, f"{run}/assessed_scores")
+    rejected = storage.write_parquet(scores.rejected_sheets(sheets, t.positions), f"{run}/rejected_sheets")
+    return storage.write_parquet(scores.merge_scores(t.assessed_scores, sheets, rejected), f"{run}/assessed_scores")
+
+
+def import_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge edited review sheets into the stored scores and report rejected sheets."""
+    return _merge_sheets(spark, base_dir, _t(spark, base_dir).review_sheets)
+
+
+def load_edited_export(spark: SparkSession, base_dir: str, path: str, as_of: _dt.date) -> DataFrame:
+    """Merge the shortlist export of ``as_of``, edited by the person, into the stored scores."""
+    return _merge_sheets(spark, base_dir, review_csv.read_edited_export(spark, path, as_of))
 
 
 def review_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -304,6 +320,37 @@ def bronze_jdbc_round_trip(spark: SparkSession, base_dir: str,
                                 partitions, props)
 
 
+# --- questions in SQL -------------------------------------------------------------------
+
+#: How much of the shortlist is dealt with: scored by the person, or applied for.
+SHORTLIST_PROGRESS = """
+SELECT g.source_name, count(*) AS shortlisted, count(s.position_id) AS scored, count(a.position_id) AS applied
+FROM gold_offers g
+LEFT JOIN (SELECT DISTINCT position_id FROM assessed_scores WHERE value IS NOT NULL) s
+  ON s.position_id = g.position_id
+LEFT JOIN (SELECT DISTINCT position_id FROM active_applications) a ON a.position_id = g.position_id
+GROUP BY g.source_name"""
+
+
+def query_stored_tables(spark: SparkSession, base_dir: str, statement: str = SHORTLIST_PROGRESS,
+                        columns: list[str] | None = None) -> DataFrame:
+    """Answer a SELECT statement over the stored tables and what is derived from them.
+
+    It may use positions, translate_rules, company_ratings, filter_rules, assessed_scores, sendouts,
+    silver, gold_offers, application_history and active_applications; the refresh runs only if the
+    statement uses silver or gold_offers. ``columns`` renames the result's columns by position.
+    """
+    t = _t(spark, base_dir)
+    layers = cache(lambda: _refreshed(spark, base_dir))
+    views = {name: partial(getattr, t, name) for name in (
+        "positions", "translate_rules", "company_ratings", "filter_rules", "assessed_scores", "sendouts")}
+    return run_query(spark, statement, columns, views | {
+        "silver": lambda: layers().silver,
+        "gold_offers": lambda: plan.gold_offers(layers().silver, layers().flagged),
+        "application_history": lambda: history.application_history(t.sendouts, t.positions),
+        "active_applications": lambda: history.active_applications(t.sendouts, t.positions)})
+
+
 # --- extraction from captured pages ---------------------------------------------------
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
