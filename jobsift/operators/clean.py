@@ -1,7 +1,8 @@
 """Tagging, trimming, rule-driven translation and seniority.
 
 Each operator is one projection over its input: no shuffle, no Python, so the whole
-chain fuses into a single whole-stage-codegen span over the scan.
+chain fuses into a single whole-stage-codegen span over the scan. Translation rules are
+resolved once, before the offers are read.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from jobsift import schemas
+from jobsift import schemas, storage
 from jobsift.functions.text import trim_spaces
 
 # Description tags, in output order: (substrings of the lower-cased description, tag).
@@ -27,9 +29,6 @@ DESCRIPTION_TAGS = [
     (("wykształcenie",), "education"),
 ]
 
-# Largest rule table that is broadcast to the tasks; larger ones are joined by shuffle.
-MAX_BROADCAST_RULES = 100_000
-
 
 def description_tags(text: Column) -> Column:
     """Comma-joined tags found in ``text``; ``none`` when there is no hit or no text."""
@@ -51,116 +50,64 @@ def trim_columns(df: DataFrame, cols: list[str] = schemas.ATTRIBUTE_COLUMNS) ->
     return df.withColumns({c: trim_spaces(F.col(c)) for c in cols})
 
 
-def fold_rules(rules: list[tuple]) -> dict:
-    """Final value of every rule key after applying ``(id_, pkey, pvalue)`` rules in order.
-
-    All values are folded at once: each current value remembers which keys it stands
-    for, so one pass over the rules moves whole groups of keys.
-    """
-    holders: dict[str, set] = {}
-    final: dict = {}
-    for _, key, _v in rules:
-        if key is not None:
-            holders.setdefault(key, {key})
-            final[key] = key
-    for _, key, value in sorted(rules, key=lambda r: r[0]):
-        if key is None or key not in holders:
-            continue
-        moved = holders.pop(key)
-        for k in moved:
-            final[k] = value
-        if value is not None:
-            holders.setdefault(value, set()).update(moved)
-    return final
+def _next_rules(rules: DataFrame) -> DataFrame:
+    """``(id_, value, next)``: each rule's value, and the first later rule that rewrites it."""
+    keys = rules.select(F.col("pkey").alias("value"), "id_", F.lit(True).alias("is_key"))
+    values = rules.select(F.col("pvalue").alias("value"), "id_", F.lit(False).alias("is_key"))
+    # from the last rule back: what was seen latest has the smallest id above the current one
+    back = Window.partitionBy("value").orderBy(F.desc("id_"), "is_key")
+    later = F.last(F.when(F.col("is_key"), F.col("id_")), ignorenulls=True).over(back)
+    return (keys.union(values.where("value is not null")).withColumn("next", later).where("not is_key")
+            .select("id_", "value", "next")
+            .union(rules.where("pvalue is null").select("id_", "pvalue", F.lit(None).cast("int"))))
 
 
 def resolve_rule_chain(rules: DataFrame) -> DataFrame:
     """``(pkey, translated)``: the final value of every rule key after the ordered rules.
 
-    A rule table within the broadcast limit is folded in one pass after a single
-    collect; a larger one is resolved by :func:`resolve_rule_chain_joins`.
-    """
-    spark = rules.sparkSession
-    rows = [tuple(r) for r in
-            rules.select("id_", "pkey", "pvalue").limit(MAX_BROADCAST_RULES + 1).collect()]
-    if len(rows) <= MAX_BROADCAST_RULES:
-        return spark.createDataFrame(sorted(fold_rules(rows).items()),
-                                     "pkey string, translated string")
-    return resolve_rule_chain_joins(rules)
-
-
-def resolve_rule_chain_joins(rules: DataFrame) -> DataFrame:
-    """Final value of every rule key after the whole ordered rule chain, by joins.
-
-    Rules apply one at a time in ascending ``id_``; a value is rewritten by the first
-    rule whose ``pkey`` equals it, then only by later rules. So a value's fate depends
-    on the rules alone: starting from the first rule for a key, follow the earliest
-    later rule whose key equals the current value until none is left or the value is
-    NULL. Returns ``(pkey, translated)`` for every non-NULL key; each step is a join of
-    the small rule table, and the loop ends after at most as many steps as there are rules.
+    Rules apply one at a time in ascending ``id_``, so a value is rewritten by the first rule for
+    it and then only by later ones. Each rule points to the next one that rewrites its value; in
+    every round each pointer skips to where the rule it points to points, so chains of any length
+    end after as many rounds as their length has binary digits.
     """
-    r = rules.where(F.col("pkey").isNotNull()).select("id_", "pkey", "pvalue")
-    state = (r.groupBy("pkey")
-             .agg(F.min_by(F.struct("id_", "pvalue"), "id_").alias("s"))
-             .select(F.col("pkey").alias("original"), F.col("s.pvalue").alias("current"),
-                     F.col("s.id_").alias("pos")))
-    state = state.cache()
-    for _ in range(r.count() + 1):
-        step = (state.alias("s")
-                .join(r.alias("r"), (F.col("r.pkey") == F.col("s.current"))
-                      & (F.col("r.id_") > F.col("s.pos")), "inner")
-                .groupBy("s.original")
-                .agg(F.min_by(F.struct("r.id_", "r.pvalue"), "r.id_").alias("n"))
-                .select("original", F.col("n.pvalue").alias("n_current"),
-                        F.col("n.id_").alias("n_pos")))
-        nxt = (state.join(step, "original", "left")
-               .select("original",
-                       F.when(F.col("n_pos").isNotNull(), F.col("n_current"))
-                       .otherwise(F.col("current")).alias("current"),
-                       F.coalesce("n_pos", "pos").alias("pos"),
-                       F.col("n_pos").isNotNull().alias("moved"))
-               .cache())
-        moved = nxt.where("moved").limit(1).count()
-        state.unpersist()
-        state = nxt.drop("moved")
-        if not moved:
-            break
-    return state.select(F.col("original").alias("pkey"), F.col("current").alias("translated"))
+    rules = rules.where("pkey is not null").select("id_", "pkey", "pvalue")
+    folder, turn = storage.run_dir(rules.sparkSession, "translation"), 0
+    state = storage.write_parquet(_next_rules(rules), f"{folder}/0")
+    while not state.where("next is not null").isEmpty():
+        turn += 1
+        ahead = state.toDF("ahead", "ahead_value", "ahead_next")
+        state = storage.write_parquet(
+            state.join(ahead, F.col("next") == F.col("ahead"), "left")
+            .select("id_", F.when(F.col("ahead").isNull(), F.col("value")).otherwise(F.col("ahead_value"))
+                    .alias("value"), F.col("ahead_next").alias("next")), f"{folder}/{turn}")
+    first = rules.groupBy("pkey").agg(F.min("id_").alias("id_"))
+    return storage.write_parquet(first.join(state, "id_").select("pkey", F.col("value").alias("translated")),
+                                 f"{folder}/resolved")
 
 
 def translate_values(df: DataFrame, resolved: DataFrame,
-                     cols: list[str] = schemas.ATTRIBUTE_COLUMNS,
-                     broadcast_rules: bool = True) -> DataFrame:
+                     cols: list[str] = schemas.ATTRIBUTE_COLUMNS) -> DataFrame:
     """Rewrite ``cols`` through a resolved rule map (``pkey, translated``).
 
     Exact, whole-value, case-sensitive matches; a NULL translation nulls the cell and a
-    value without a rule stays. The map is as small as the rule table, so it is
-    broadcast and every column lookup is a hash join inside the same stage.
+    value without a rule stays. Spark ships a small map to the tasks of the same stage and
+    shuffles for a large one.
     """
     out = df
     for i, c in enumerate(cols):
         k, t, h = f"_tk{i}", f"_tv{i}", f"_th{i}"
         side = resolved.select(F.col("pkey").alias(k), F.col("translated").alias(t),
                                F.lit(True).alias(h))
-        if broadcast_rules:
-            side = F.broadcast(side)
         out = (out.join(side, F.col(c) == F.col(k), "left")
                .withColumn(c, F.when(F.col(h), F.col(t)).otherwise(F.col(c)))
                .drop(k, t, h))
     return out
 
 
-def rules_fit_broadcast(rules: DataFrame) -> bool:
-    """True when the rule table is small enough to ship to every task."""
-    return rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES
-
-
 def normalise_attributes(df: DataFrame, rules: DataFrame,
                          cols: list[str] = schemas.ATTRIBUTE_COLUMNS) -> DataFrame:
     """Trim ``cols``, then translate them through the ordered rules."""
-    resolved = resolve_rule_chain(rules)
-    return translate_values(trim_columns(df, cols), resolved, cols,
-                            broadcast_rules=rules_fit_broadcast(rules))
+    return translate_values(trim_columns(df, cols), resolve_rule_chain(rules), cols)
 
 
 def resolved_translation_map(df: DataFrame, rules: DataFrame,
@@ -172,8 +119,6 @@ def resolved_translation_map(df: DataFrame, rules: DataFrame,
     resolved = resolve_rule_chain(rules)
     side = resolved.select(F.col("pkey").alias("original"), "translated",
                            F.lit(True).alias("_hit"))
-    if rules_fit_broadcast(rules):
-        side = F.broadcast(side)
     out = values.join(side, "original", "left").select(
         "original",
         F.when(F.col("_hit"), F.col("translated")).otherwise(F.col("original")).alias("translated"))

@@ -1,13 +1,10 @@
-"""The ordered rule fold against a plain sequential application, on odd rule sets."""
+"""Resolved translation rules against a plain sequential application, on made-up rule sets."""
 
 import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from jobsift.operators.clean import resolve_rule_chain
 
-from jobsift.operators.clean import fold_rules, resolve_rule_chain, resolve_rule_chain_joins
-
-VALUES = ["a", "b", "c", "d", None]
+SCHEMA = "id_ int, pkey string, pvalue string"
 
 
 def sequential(rules, value):
@@ -17,25 +14,21 @@ def sequential(rules, value):
     return value
 
 
-rule_sets = st.lists(st.tuples(st.sampled_from(VALUES), st.sampled_from(VALUES)), max_size=12) \
-    .map(lambda pairs: [(i + 1, k, v) for i, (k, v) in enumerate(pairs)])
-
-
-@given(rule_sets)
-@settings(max_examples=300, deadline=None)
-def test_fold_equals_sequential_application(rules):
-    shuffled = rules[:]
-    random.Random(1).shuffle(shuffled)
-    final = fold_rules(shuffled)
-    for key in {k for _, k, _ in rules if k is not None}:
-        assert final[key] == sequential(rules, key)
-
-
-def test_spark_paths_agree(spark):
-    rules = [(1, "Mid", "middle"), (2, "Expert", "lead"), (3, "lead", "senior"), (4, "Mid", "x"),
-             (5, "middle", None), (6, None, "z"), (7, "senior", "lead"), (8, "q", "q")]
-    df = spark.createDataFrame(rules, "id_ int, pkey string, pvalue string")
-    a = sorted(tuple(r) for r in resolve_rule_chain(df).collect())
-    b = sorted(tuple(r) for r in resolve_rule_chain_joins(df).collect())
-    assert a == b
-    assert dict(a) == {k: sequential(rules, k) for k in ["Mid", "Expert", "lead", "middle", "senior", "q"]}
+def test_rules_equal_a_sequential_application(spark):
+    rng = random.Random(3)
+    rules, groups = [], []
+    for group in range(60):  # sets of rules that don't touch each other, resolved at once
+        values = [None, *(f"{group}{v}" for v in "abcde")]
+        own = [(rng.choice(values), rng.choice(values)) for _ in range(rng.randrange(1, 14))]
+        groups.append([(len(rules) + i + 1, *pair) for i, pair in enumerate(own)])
+        rules += groups[-1]
+    shuffled = rng.sample(rules, len(rules))
+    got = {r.pkey: r.translated for r in resolve_rule_chain(spark.createDataFrame(shuffled, SCHEMA)).collect()}
+    assert got == {key: sequential(own, key) for own in groups for _, key, _ in own if key is not None}
+
+
+def test_a_long_chain_and_no_rules(spark):
+    chain = spark.range(1, 100_001).selectExpr("cast(id as int) id_", "concat('v', id) pkey", "concat('v', id + 1) pvalue")
+    got = resolve_rule_chain(chain)
+    assert (got.count(), [r[0] for r in got.select("translated").distinct().collect()]) == (100_000, ["v100001"])
+    assert resolve_rule_chain(chain.limit(0)).count() == 0
