@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from jobsift import storage
 from jobsift.functions.text import contains_pattern
 
 # Rule column names and the offer column each one tests.
@@ -17,9 +17,6 @@ RULE_COLUMNS = {
     "experience": "experience",
 }
 
-# Rules shipped to every task at a time, on average; larger rule tables take several passes.
-RULES_PER_PASS = 10_000
-
 
 def latest_snapshot(df: DataFrame, date_col: str = "date_registered") -> DataFrame:
     """Rows whose date equals the largest date of the whole table (one maximum).
@@ -30,36 +27,46 @@ def latest_snapshot(df: DataFrame, date_col: str = "date_registered") -> DataFra
     return df.where(F.col(date_col) == df.select(F.max(date_col)).scalar())
 
 
+def trigrams(text: Column) -> Column:
+    """The distinct strings of three characters in ``text``; none in shorter ones."""
+    starts = F.when(F.length(text) >= 3, F.sequence(F.lit(1), F.length(text) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
+
+
 def applying_rules(rules: DataFrame) -> DataFrame:
-    """Exclusion rules that take effect: plogic exactly ``exclude``, a known column."""
-    return (rules.where((F.col("plogic") == "exclude")
-                        & F.col("pcolumn").isin(list(RULE_COLUMNS))
+    """``(pcolumn, pattern, grams)`` of the exclusion rules that take effect.
+
+    These have ``plogic`` exactly ``exclude`` and name a known column. ``grams`` are the trigrams
+    that every value the pattern fits must have.
+    """
+    key = F.lower("pkey")
+    literal = F.flatten(F.transform(F.split(key, "[%_]"), trigrams))
+    return (rules.where((F.col("plogic") == "exclude") & F.col("pcolumn").isin(list(RULE_COLUMNS))
                         & F.col("pkey").isNotNull())
-            .select("id_", "pcolumn",
-                    contains_pattern(F.lower(F.col("pkey"))).alias("_pattern")))
+            .select("pcolumn", contains_pattern(key).alias("pattern"), F.array_distinct(literal).alias("grams")))
 
 
 def flag_by_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Ids of candidates that some applying rule hits (each id once).
 
-    A semi join of the candidates with the broadcast rule table on a LIKE test of the
-    rule's column: a nested loop over a handful of rules, streamed over the candidates
-    with no shuffle. There is no limit to the number of rules: they are dealt by hash
-    into blocks of bounded size, each joined on its own.
+    Each rule is looked up by that of its trigrams which the fewest rules have, an equi-join however
+    many rules there are; only offers with that trigram are tested against the pattern. A rule
+    without three literal characters in a row is tested against every candidate.
     """
-    r = applying_rules(rules)
-    passes = -(-r.count() // RULES_PER_PASS)
-    value = F.lower(F.coalesce(*[F.when(F.col("pcolumn") == k, F.col(v))
-                                 for k, v in RULE_COLUMNS.items()]))
-
-    def hits(block: DataFrame) -> DataFrame:
-        return candidates.join(F.broadcast(block), F.like(value, F.col("_pattern")), "left_semi") \
-            .select("position_id")
-
-    if passes <= 1:
-        return hits(r)
-    part = F.pmod(F.xxhash64("id_", "pcolumn", "_pattern"), F.lit(passes))
-    return reduce(DataFrame.union, [hits(r.where(part == i)) for i in range(passes)]).distinct()
+    grams = applying_rules(rules).select("pcolumn", "pattern", F.explode_outer("grams").alias("gram"))
+    shared = F.count("*").over(Window.partitionBy("pcolumn", "gram"))
+    index = storage.write_parquet(
+        grams.withColumn("n", shared).groupBy("pcolumn", "pattern").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram")),
+        f"{storage.run_dir(rules.sparkSession, 'exclusions')}/index")
+    short = index.where("gram is null").select(F.col("pcolumn").alias("of"), "pattern")
+
+    values = candidates.select("position_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("pcolumn"), F.lower(column).alias("value"))
+        for name, column in RULE_COLUMNS.items()])).alias("v")).select("position_id", "v.*").where("value is not null")
+    fits = F.like("value", F.col("pattern"))
+    found = values.withColumn("gram", F.explode(trigrams(F.col("value")))).join(index, ["pcolumn", "gram"]).where(fits)
+    tested = values.join(short, (F.col("pcolumn") == F.col("of")) & fits, "left_semi")
+    return found.select("position_id").union(tested.select("position_id")).distinct()
 
 
 def drop_flagged(df: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Exclusion rules in any number, ambiguous companies, odd board names, run-together duplicates."""
 
+import random
+import re
+
 import pytest
 
 from jobsift.operators import companies, dedup, merge, rules
@@ -16,6 +19,27 @@ def test_any_number_of_exclusion_rules(spark, n):
     assert sorted(r[0] for r in rules.flag_by_rules(offers, table).collect()) == [2, 3]
 
 
+def test_rules_hit_what_their_patterns_fit(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abAB\\é ") for _ in range(rng.randrange(n)))
+    offers = [(i, *(rng.choice([None, text(30)]) for _ in range(4))) for i in range(200)]
+    table = [(i, "".join(rng.choice([text(7), "%", "_"]) for _ in range(rng.randrange(4))) if i else None, None,
+              rng.choice(["exclude", "exclude", "include"]), rng.choice(["title", "company", "key_words", "wrong"]))
+             for i in range(60)]
+    table = [t for t in table if t[1] is None or len(re.sub("[%_]", "", t[1])) > 1] + [(99, "é", None, "exclude", "experience")]
+    got = sorted(r[0] for r in rules.flag_by_rules(
+        spark.createDataFrame(offers, "position_id bigint, key_words string, title string, company_name string, experience string"),
+        spark.createDataFrame(table, "id_ int, pkey string, pvalue string, plogic string, pcolumn string")).collect())
+
+    def hit(offer, key, column):
+        value = offer[1 + ["key_words", "title", "company", "experience"].index(column)]
+        pattern = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in key.lower())
+        return value is not None and re.search(pattern, value.lower(), re.S)
+
+    active = [(key, column) for _, key, _, logic, column in table if key is not None and logic == "exclude" and column != "wrong"]
+    assert got == [o[0] for o in offers if any(hit(o, *rule) for rule in active)] and 10 < len(got) < 190
+
+
 def test_ambiguous_company_fails_whatever_is_read(spark):
     rated = spark.createDataFrame([(1, "Acme"), (2, "ACME "), (3, "Solo")], "company_id bigint, company_name string")
     offers = spark.createDataFrame([(None, "acme"), (9, "solo"), (7, "new")], "company_id bigint, company_name string")
