@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.json_text import with_json
 from jobsift.functions.text import brace_text, list_literal
 from jobsift.operators import extract as X
 from jobsift.operators.clean import seniority
@@ -126,14 +127,13 @@ def _nested_brace(ranges: Column) -> Column:
 
 def offers_nobsjobs(pages: DataFrame) -> DataFrame:
     """HTML links; the offer entry of the keyed JSON state, plus the JSON-LD block."""
-    df = _with_detail_doc(_cards_of(pages, "nobsjobs"), pages)
-    entry = X.state_entry(F.col("json"))
-    n = X.vget(F.try_parse_json(entry["value"]), "$.b", "variant")
-    types = F.from_json(F.get_json_object(entry["value"], "$.b.essentials.originalSalary.types"),
-                        "map<string,string>")
+    df = X.with_state_entry(_with_detail_doc(_cards_of(pages, "nobsjobs"), pages))
+    df = with_json(df, "ld", F.regexp_extract("html", X.LD_JSON_SCRIPT, 2))
+    df = df.withColumn("n", X.vget("entry.value", "$.b", "variant")).withColumn("types", F.from_json(
+        F.get_json_object("entry.text", "$.b.essentials.originalSalary.types"), "map<string,string>"))
+    n, types = F.col("n"), F.col("types")
     ranges = F.transform(F.map_values(types),
                          lambda v: F.from_json(F.get_json_object(v, "$.range"), "array<string>"))
-    ld = F.try_parse_json(F.regexp_extract(F.col("html"), X.LD_JSON_SCRIPT, 2))
     e = X.or_empty
     tasks = list_literal(X.vget(n, "$.specs.dailyTasks", "array<string>"))
     requirements = X.html_to_text(X.vget(n, "$.requirements.description"))
@@ -145,7 +145,7 @@ def offers_nobsjobs(pages: DataFrame) -> DataFrame:
         key_words=X.or_empty_list(X.pluck(n, "$.requirements.musts", "value")),
         category=e(X.vget(n, "$.basics.category")),
         salary=e(_nested_brace(ranges)),
-        type_of_work=e(X.vget(ld, '$["@graph"][2].jobLocationType')),
+        type_of_work=e(X.vget("ld", '$["@graph"][2].jobLocationType')),
         experience=e(F.coalesce(brace_text(X.vget(n, "$.basics.seniority", "array<string>")),
                                 X.vget(n, "$.basics.seniority"))),
         employment_type=e(brace_text(F.map_keys(types))),

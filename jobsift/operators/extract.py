@@ -17,15 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.functions import html as H
+from jobsift.functions.json_text import quote_numbers, with_json
 from jobsift.functions.text import list_literal
 
 # The boards whose listing pages hold HTML cards, and the selector of their cards.
 CARD_BOARDS = ("techjobs", "stellenweb", "findwork", "nobsjobs")
 JSON_DETAIL_BOARDS = ("techjobs", "nobsjobs", "praca_hub")
 
-# The first data script: its id, quoted with " or ' or bare, then its body up to </script>.
-EMBEDDED_SCRIPT = (r'(?s)<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(["\']?)(__NEXT_DATA__|serverApp-state)\1'
-                   r'(?=[\s/>])[^>]*>(.*?)</(?i:script)>')
+def _data_script(group: int) -> str:
+    """Opening tag of a data script, whose id may be quoted with " or ' or bare; takes two groups."""
+    return (rf'<(?i:script)\b[^>]*?\s(?i:id)\s*=\s*(["\']?)(__NEXT_DATA__|serverApp-state)\{group}'
+            r'(?=[\s/>])[^>]*>')
+
+
+# Up to the first data script, passing over comments and other scripts as a whole; then its body.
+EMBEDDED_SCRIPT = (r'(?s)\A(?:[^<]++|<!--.*?(?:-->|\z)|(?!' + _data_script(1)
+                   + r')(?:<(?i:script)\b[^>]*>.*?</(?i:script)>|<))*+' + _data_script(3) + r'(.*?)</(?i:script)>')
+SCRIPT_ID, SCRIPT_BODY = 4, 5
 # The first JSON-LD block: a script whose type is application/ld+json, any quoting.
 LD_JSON_SCRIPT = (r'(?is)<script\b[^>]*?\stype\s*=\s*(["\']?)application/ld\+json\1'
                   r'(?=[\s/>])[^>]*>(.*?)</script>')
@@ -46,17 +54,17 @@ def prepare_page_tasks(spark) -> None:
 
 def extract_embedded_json(pages: DataFrame) -> DataFrame:
     """``page_id, script_id, json`` of the first data script with a closing tag."""
-    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 2), F.lit(""))
+    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, SCRIPT_ID), F.lit(""))
     return pages.select("page_id", sid.alias("script_id"),
-                        F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 3))
+                        F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, SCRIPT_BODY))
                         .alias("json"))
 
 
 def with_document(pages: DataFrame, col: str = "doc") -> DataFrame:
     """Add the parsed embedded document as a variant (NULL when missing or invalid)."""
-    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, 2), F.lit(""))
-    raw = F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, 3))
-    return pages.withColumn("json", raw).withColumn(col, F.try_parse_json(F.col("json")))
+    sid = F.nullif(F.regexp_extract("html", EMBEDDED_SCRIPT, SCRIPT_ID), F.lit(""))
+    raw = F.when(sid.isNotNull(), F.regexp_extract("html", EMBEDDED_SCRIPT, SCRIPT_BODY))
+    return with_json(pages.withColumn("json", raw), col, F.col("json"))
 
 
 def vget(v: Column | str, path: str, typ: str = "string") -> Column:
@@ -273,17 +281,21 @@ def salary_ranges(offer: Column) -> Column:
     return or_empty(F.array_join(pieces, ""))
 
 
-def state_entry(json: Column) -> Column:
-    """The last top-level entry of a keyed state whose ``b`` is an object with a title.
+def with_state_entry(pages: DataFrame) -> DataFrame:
+    """Add ``entry``: the last entry of the keyed state ``json`` whose ``b`` is an object with a title.
 
-    The state is read as an ordered map so document order is kept (a variant would
-    sort the keys); each entry's value is then inspected as a variant.
+    It has ``key``, ``text`` and ``value``. The parsed state ``doc`` sorts its keys, so document order is
+    that of an ordered map read from the text.
     """
-    entries = F.map_entries(F.from_json(json, "map<string,string>"))
-    hits = F.filter(entries, lambda e: F.coalesce(F.map_contains_key(
-        vget(F.try_parse_json(e["value"]), "$.b", "map<string,variant>"), F.lit("title")),
-        F.lit(False)))
-    return F.try_element_at(hits, F.lit(-1))
+    entries = F.map_entries(F.from_json(quote_numbers(F.col("json")), "map<string,string>"))
+    found = F.filter("entries", lambda e: F.coalesce(F.map_contains_key(
+        vget(F.try_element_at("state", e["key"]), "$.b", "map<string,variant>"), F.lit("title")), F.lit(False)))
+    entry = F.try_element_at("found", F.lit(-1))
+    return (pages.withColumn("state", vget("doc", "$", "map<string,variant>")).withColumn("entries", entries)
+            .withColumn("found", found)
+            .withColumn("entry", F.struct(entry["key"].alias("key"), entry["value"].alias("text"),
+                                          F.try_element_at("state", entry["key"]).alias("value")))
+            .drop("state", "entries", "found"))
 
 
 def find_state_entry(pages: DataFrame) -> DataFrame:
@@ -292,9 +304,8 @@ def find_state_entry(pages: DataFrame) -> DataFrame:
                                          & (F.col("source_name") == "nobsjobs"))
                             .select("page_id", "html"))
     valid = details.where(vget("doc", "$", "map<string,variant>").isNotNull())
-    entry = state_entry(F.col("json"))
-    return valid.select("page_id", entry["key"].alias("entry_key"),
-                        vget(F.try_parse_json(entry["value"]), "$.b.title").alias("title"))
+    return with_state_entry(valid).select("page_id", F.col("entry.key").alias("entry_key"),
+                                          vget("entry.value", "$.b.title").alias("title"))
 
 
 def praca_description(data: Column) -> Column:
