@@ -20,11 +20,11 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.hashing import blocks
-from jobsift.storage import share_file, ship_package
+from jobsift.storage import run_dir, share_file, ship_package, write_parquet
 
 END = "</w>"
 SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"  # Unicode White_Space
@@ -247,10 +247,18 @@ def _encoder(spec_file: str, lexicon_file: str) -> Encoder:
 
 
 def frequent_words(documents: DataFrame, n: int) -> list[str]:
-    """The ``n`` most frequent lower-case words of ``documents(text)``, counted over all texts."""
+    """At most ``n`` lower-case words of ``documents(text)``: those more frequent than all others.
+
+    Words are counted over all texts. How many words have each count tells the least count that at
+    most ``n`` words reach, so only these are sent to the driver.
+    """
+    spark = documents.sparkSession
     words = documents.select(F.explode(F.split(F.lower("text"), r"[\t-\r ]+")).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n)
-    return [r.word for r in top.collect()]
+    words = write_parquet(words.groupBy("word").count(), f"{run_dir(spark, 'bpe')}/words")
+    sizes = words.groupBy("count").agg(F.count("*").alias("words"))
+    reached = sizes.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    least = reached.where(F.col("reached") <= n).agg(F.min("count")).first()[0]
+    return [r.word for r in words.where(F.col("count") >= least).collect()] if least else []
 
 
 def encode(documents: DataFrame, tokenizer_file: str, lexicon_words: int = 50_000) -> DataFrame:
