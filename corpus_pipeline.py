@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from jobsift.llm import bpe, decontamination, near_dedup, quality_classifier, substring_dedup
 from jobsift.llm.tables import read
-from jobsift.storage import run_dir, write_parquet
+from jobsift.storage import arrow_batches, run_dir, write_parquet
+
+TEXTS_AT_ONCE = 1000
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.3."""
-    trees = quality_classifier.train(docs, read(spark, sf_dir, "labels"))
-    return docs.where(quality_classifier.quality_score(trees) >= 0.3)
+    """Drop documents that the quality classifier scores below 0.3.
+
+    The result is written here, so that texts reach the Python tasks in small batches.
+    """
+    with arrow_batches(spark, TEXTS_AT_ONCE):
+        trees = quality_classifier.train(docs, read(spark, sf_dir, "labels"))
+        return write_parquet(docs.where(quality_classifier.quality_score(trees) >= 0.3),
+                             f"{run_dir(spark, 'corpus_quality')}/kept")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
