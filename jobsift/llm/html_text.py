@@ -30,6 +30,10 @@ SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|"
     r"newsletter|subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|comments?|replies|disqus|"
     r"related|share|sharing|social|widget)(?:$|[\s_-])", re.I)
+#: Inside an article such a word has to lead the name, as "market-share" is no share button; comments are told anywhere.
+ARTICLE_SIDE_NAMES = re.compile(
+    SIDE_NAMES.pattern.replace(r"(?:^|[\s_-])", r"(?:^|\s)", 1) + r"|(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog"}
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
              "sub sup time tt u var wbr".split())
@@ -79,9 +83,10 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[str | None, int, str]]]
         elif name not in VOID and not m[4].rstrip().endswith("/"):
             found = {k.lower(): a or b or c for k, a, b, c in _NAME.findall(m[4])} if m[4] else {}
             up = elements[stack[-1]]
+            names = ARTICLE_SIDE_NAMES if up.article else SIDE_NAMES
             aside = (up.aside or name in SIDE_ELEMENTS or found.get("role", "").lower() in SIDE_ROLES
                      or (name not in ARTICLE and name not in ("body", "html") and any(
-                         SIDE_NAMES.search(found.get(k, "")) for k in ("class", "id"))))
+                         names.search(found.get(k, "")) for k in ("class", "id"))))
             token = up.token if name in PLAIN else _digest(
                 up.token, name, found.get("class", ""), found.get("role", ""))
             elements.append(Element(name, token, stack[-1], up.block if name in INLINE else len(elements),
@@ -122,17 +127,21 @@ def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def main_text(page: str | None, template: dict[int, int] | None) -> str:
     """Text of the page's slots without side elements; ``template`` maps tokens to their classes.
 
-    Without a template the article counts, or else the whole page.
+    Without a template the article counts, or else the whole page. A heading that every article has stays
+    if the text beside it varies.
     """
     elements, parts = _parse(page or "")
     fixed = set()
     if template:
-        for block, token in _block_texts(elements, parts).items():
+        blocks = _block_texts(elements, parts)
+        for block, token in blocks.items():
             of, at = template.get(token), block
             while of is not None and template.get(elements[at].token) != of and at:
                 at = elements[at].parent
             if of is not None and template.get(elements[at].token) == of:
                 fixed.add(block)
+        varied = {elements[block].parent for block in blocks.keys() - fixed}
+        fixed -= {b for b in fixed if elements[b].name in HEADINGS and elements[b].article and elements[b].parent in varied}
     only_article = not template and any(e.article for e in elements)
     out = []
     for tag, at, text in parts:

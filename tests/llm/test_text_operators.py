@@ -142,6 +142,23 @@ def test_articles_with_inner_wrappers_are_whole(spark):
         i: f"Title {i} One {i} Two {i}" for i in range(4, 8)}
 
 
+def test_repeated_headings_and_telling_class_names_inside_articles(spark):
+    page = ("<body><div class=top-share>Share</div><article><h1>Title {0}</h1><h2>Method</h2><p>We did {0}</p>"
+            "<div class='market-share'>A third {0}</div><div class='share-bar'>Send {0}</div>"
+            "<div class='post-comments'>Nice {0}</div></article></body>")
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Title {i} Method We did {i} A third {i}" for i in range(6)}
+    assert html_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_only_words_above_the_rest_are_gathered(spark):
+    docs = documents(spark, ["a a a b b c d", "a B c", None])
+    assert set(bpe.frequent_words(docs, 2)) == {"a", "b"} and set(bpe.frequent_words(docs, 4)) == {"a", "b", "c", "d"}
+    assert set(bpe.frequent_words(docs, 1)) == {"a"} and bpe.frequent_words(documents(spark, ["x y"]), 1) == []
+
+
 def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
     page = ("<body><div class=x1><ul><li><a>Home</a><li><a>Shop</a></ul></div>{1}<div class=x2><h1>Title {0}</h1>"
             "<p>Body {0}</div>{2}<div class=x3>Call us</div></body>")
