@@ -197,7 +197,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_position_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids for offer URLs not stored yet, above the stored ids, by first sighting."""
     valid, _ = merge.quarantine(_records(spark, base_dir))
-    return merge.new_url_ids(merge.url_summary(valid), _t(spark, base_dir).positions) \
+    return merge.new_url_ids(merge.url_summary(merge.sightings(valid)), _t(spark, base_dir).positions) \
         .select("url", "position_id")
 
 
@@ -472,7 +472,7 @@ def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _ingest_pages(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
     pages = _pages(spark, base_dir)
-    records = boards.offers_to_records(boards.all_board_offers(pages), pages)
+    records = storage.write_parquet(boards.offers_to_records(boards.all_board_offers(pages), pages), f"{run}/records")
     valid, rejects = merge.quarantine(records)
     merge.write_rejects(rejects, f"{run}/rejects")
     return storage.write_parquet(merge.upsert_offers(_t(spark, base_dir).positions, valid),

@@ -88,6 +88,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_file(spark: SparkSession, path: str, data: bytes) -> str:
     """Write a small file through Spark's file systems; returns its path."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
