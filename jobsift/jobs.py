@@ -205,9 +205,9 @@ def ingest_offer_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate all records, quarantine the invalid ones and write the merged offer table."""
     t = _t(spark, base_dir)
     run = storage.run_dir(spark, "ingest")
-    valid, rejects = merge.quarantine(t.offer_batches, keep=True)
-    merge.write_rejects(rejects, f"{run}/rejects")
-    return storage.write_parquet(merge.upsert_offers(t.positions, valid), f"{run}/positions")
+    with merge.quarantined(t.offer_batches) as (valid, rejects):
+        merge.write_rejects(rejects, f"{run}/rejects")
+        return storage.write_parquet(merge.upsert_offers(t.positions, valid), f"{run}/positions")
 
 
 def daily_upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,11 +216,11 @@ def daily_upsert_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     records = t.offer_batches
     latest = records.select(F.max("run_date")).scalar()
     run = storage.run_dir(spark, "daily")
-    valid, rejects = merge.quarantine(records.where(F.col("run_date") == latest), keep=True)
-    merge.write_rejects(rejects, f"{run}/rejects")
-    merged = merge.upsert_offers(t.positions, valid, as_of=latest,
-                                 order=("captured_at", "source_name", "listing_url", "card_pos"))
-    return storage.write_parquet(merged, f"{run}/positions")
+    with merge.quarantined(records.where(F.col("run_date") == latest)) as (valid, rejects):
+        merge.write_rejects(rejects, f"{run}/rejects")
+        merged = merge.upsert_offers(t.positions, valid, as_of=latest,
+                                     order=("captured_at", "source_name", "listing_url", "card_pos"))
+        return storage.write_parquet(merged, f"{run}/positions")
 
 
 def offer_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,6 +240,11 @@ def skill_demand_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return skills.skill_demand(_records(spark, base_dir))
 
 
+def offer_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each offer's content, with the time it was valid."""
+    return monitoring.offer_versions(_records(spark, base_dir))
+
+
 def approx_distinct_urls_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct offer URLs per run and board."""
     return monitoring.approx_distinct_urls(_records(spark, base_dir))
@@ -451,6 +456,20 @@ def extract_all_board_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return boards.all_board_offers(_pages(spark, base_dir))
 
 
+def _all_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _pages(spark, base_dir).unionByName(_t(spark, base_dir).recaptured_pages)
+
+
+def detail_pages_to_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detail pages that new offers still need, for the next capture run."""
+    return extract.detail_pages_to_fetch(_all_pages(spark, base_dir), _t(spark, base_dir).positions)
+
+
+def pay_by_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers and median pay for each skill and kind of contract."""
+    return skills.pay_by_skill(boards.pay_ranges(_all_pages(spark, base_dir)))
+
+
 # --- streaming ingest -----------------------------------------------------------------
 
 def stream_ingest_offers(spark: SparkSession, base_dir: str) -> DataFrame:

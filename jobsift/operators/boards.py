@@ -152,6 +152,34 @@ def offers_nobsjobs(pages: DataFrame) -> DataFrame:
         operating_mode=e(X.vget(n, "$.location.places[0].city")))
 
 
+def pay_ranges(pages: DataFrame) -> DataFrame:
+    """``(url, key_words, ranges)`` of the boards that state pay, from each offer's latest detail page.
+
+    A range has a ``contract`` and the bounds ``low`` and ``high``, in PLN a month, as far as stated.
+    """
+    def latest(source: str) -> DataFrame:
+        details = pages.where((F.col("source_name") == source) & (F.col("kind") == "detail"))
+        return X.with_document(details.join(
+            X.latest_detail_pages(details).select(F.col("detail_page_id").alias("page_id")), "page_id", "left_semi"))
+
+    def pay(contract: Column, low: Column, high: Column) -> Column:
+        return F.struct(contract.alias("contract"), low.try_cast("double").alias("low"), high.try_cast("double").alias("high"))
+
+    offer = X.vget("doc", "$.props.pageProps.offer", "variant")
+    techjobs = latest("techjobs").select(
+        "url", X.pluck(offer, "$.requiredSkills", "name").alias("key_words"),
+        F.transform(X.vget(offer, "$.employmentTypes", "array<variant>"), lambda e: pay(
+            X.vget(e, "$.type"), X.vget(e, "$.fromPln"), X.vget(e, "$.toPln"))).alias("ranges"))
+    salary = X.vget("entry.value", "$.b.essentials.originalSalary", "variant")
+    monthly = F.filter(F.map_entries(X.vget(salary, "$.types", "map<string,variant>")),
+                       lambda t: X.vget(t["value"], "$.period") == "Month")
+    nobsjobs = X.with_state_entry(latest("nobsjobs")).select(
+        "url", X.pluck(F.col("entry.value"), "$.b.requirements.musts", "value").alias("key_words"),
+        F.when(X.vget(salary, "$.currency") == "PLN", F.transform(monthly, lambda t: pay(
+            t["key"], X.vget(t["value"], "$.range[0]"), X.vget(t["value"], "$.range[1]")))).alias("ranges"))
+    return techjobs.unionByName(nobsjobs)
+
+
 BOARDS = {
     "techjobs": offers_techjobs,
     "stellenweb": offers_stellenweb,

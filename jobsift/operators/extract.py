@@ -317,6 +317,33 @@ def praca_description(data: Column) -> Column:
     return F.concat_ws("\n", a, b, c)
 
 
+# --- pages to fetch -----------------------------------------------------------------
+
+def detail_pages_to_fetch(pages: DataFrame, positions: DataFrame) -> DataFrame:
+    """``(source_name, url, first_listed, reason)``: detail pages that listed offers still need.
+
+    Stored offers need none, as their new payload would be ignored, nor do stellenweb offers that
+    aren't remote. ``reason`` is ``missing`` where no capture exists and ``unreadable`` where none can
+    be used: boards that embed JSON need a valid document, the others a page that isn't cut off.
+    """
+    cards = explode_listing_cards(pages).where(
+        (F.col("source_name") != "stellenweb") | F.col("work_from_home").isNotNull())
+    groups = explode_grouped_offers(pages)
+    listed = (cards.select("listing_page_id", "url").union(groups.select("listing_page_id", "url"))
+              .where("url is not null"))
+    listings = pages.where("kind = 'listing'").select(F.col("page_id").alias("listing_page_id"), "source_name", "fetched_at")
+    wanted = (listed.join(listings, "listing_page_id").groupBy("source_name", "url")
+              .agg(F.min("fetched_at").alias("first_listed")).join(positions.select("url"), "url", "left_anti"))
+    details = pages.where("kind = 'detail'").select("url", "html").join(wanted.select("url"), "url", "left_semi")
+    captured = (with_document(details).groupBy("url")
+                .agg(F.max(F.col("doc").isNotNull()).alias("has_json"),
+                     F.max(F.lower("html").contains("</html>")).alias("is_whole")))
+    usable = F.when(F.col("source_name").isin(*JSON_DETAIL_BOARDS), F.col("has_json")).otherwise(F.col("is_whole"))
+    return (wanted.join(captured, "url", "left").where(~F.coalesce(usable, F.lit(False)))
+            .select("source_name", "url", "first_listed",
+                    F.when(usable.isNull(), "missing").otherwise("unreadable").alias("reason")))
+
+
 # --- extraction health -------------------------------------------------------------
 
 def extraction_health(pages: DataFrame) -> DataFrame:

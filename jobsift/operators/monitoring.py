@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from jobsift.functions.text import brace_text
+
+OFFER_CONTENT = ["title", "description", "key_words", "category", "salary", "type_of_work", "experience",
+                 "employment_type", "operating_mode", "company_name"]
 
 
 def _has_url(df: DataFrame):
@@ -52,3 +58,22 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
     return (rejects.select("run_date", "source_name", F.explode("reasons").alias("reason"))
             .groupBy("run_date", "source_name", "reason")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def offer_versions(records: DataFrame) -> DataFrame:
+    """``(url, version, valid_from, valid_to, <content>)``: each change of an offer's content.
+
+    A version is a series of records with equal content; content that comes back is a new version.
+    Failed extractions (an empty title) and records without a url don't count. Records are ordered
+    by capture and then by listing, card and content, so deliveries in any order, also repeated,
+    give the same versions.
+    """
+    seen = records.where("url <> '' and (title is null or title <> '')").select(
+        "url", "captured_at", "listing_url", "card_pos",
+        *[(brace_text(F.col(c)) if c == "key_words" else F.col(c)).alias(c) for c in OFFER_CONTENT])
+    order = ["captured_at", "listing_url", "card_pos", *[F.asc_nulls_last(c) for c in OFFER_CONTENT]]
+    by_url = Window.partitionBy("url").orderBy(*order)
+    content = F.struct(*OFFER_CONTENT)
+    return (seen.withColumn("before", F.lag(content).over(by_url)).where(~content.eqNullSafe(F.col("before")))
+            .select("url", F.row_number().over(by_url).alias("version"), F.col("captured_at").alias("valid_from"),
+                    F.lead("captured_at").over(by_url).alias("valid_to"), *OFFER_CONTENT))

@@ -1,4 +1,4 @@
-"""What the market asks for: demand for skills over time."""
+"""What the market asks for and pays: demand for skills over time, and pay by skill."""
 
 from __future__ import annotations
 
@@ -25,3 +25,15 @@ def skill_demand(records: DataFrame) -> DataFrame:
     total = seen.select("month", "url").distinct().groupBy("month").agg(F.count("*").alias("total"))
     return demand.join(total, "month").select("month", "skill", "offers",
                                               (F.col("offers") / F.col("total")).alias("share"))
+
+
+def pay_by_skill(offers: DataFrame) -> DataFrame:
+    """``(skill, contract, offers, median_pay)`` from ``offers(url, key_words, ranges)``.
+
+    The pay of a range is the mean of its bounds. A range without a contract or a bound is ignored;
+    the median is exact and covers all ranges that offers naming the skill have under the contract.
+    """
+    pay = (offers.select("url", clean_skills(F.col("key_words")).alias("skills"), F.inline("ranges"))
+           .where("contract is not null and low is not null and high is not null"))
+    return (pay.select("url", "contract", ((F.col("low") + F.col("high")) / 2).alias("pay"), F.explode("skills").alias("skill"))
+            .groupBy("skill", "contract").agg(F.count_distinct("url").alias("offers"), F.median("pay").alias("median_pay")))

@@ -98,6 +98,7 @@ TABLES: dict[str, T.StructType] = {
     "positions": POSITIONS,
     "offer_batches": OFFER_BATCHES,
     "captured_pages": CAPTURED_PAGES,
+    "recaptured_pages": CAPTURED_PAGES,
     "company_ratings": COMPANY_RATINGS,
     "translate_rules": TRANSLATE_RULES,
     "filter_rules": FILTER_RULES,
