@@ -1,9 +1,9 @@
 """Log-probabilities of texts under a backoff n-gram model kept as a weighted automaton.
 
-All words of the training texts count. Those that make up at least ``MIN_WORD_SHARE`` of them can
-stand in n-grams, of which those with at least ``MIN_NGRAM_SHARE`` become arcs; so the automaton has a
-bounded size, whatever the corpus. A state is a context; its arcs are the words seen after it, and
-its failure arc leads, at a price, to the next shorter context and in the end to single words.
+Every word, pair and triple of words in the training texts counts, so the model grows with the corpus.
+It is never gathered in one place: texts are held in blocks, each block asks the others how often its own
+n-grams occur, and walks the part of the automaton that these span. A state is a context; its arcs are
+the words seen after it, and its failure arc leads, at a price, to the context without its first word.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm import hashing
 from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
 
-MIN_WORD_SHARE = 2e-4
-MIN_NGRAM_SHARE = 2e-6
-DISCOUNT = 0.7
-BLOCK = 8 << 20  # bytes of text whose words are counted together
+ORDER = 3
+CAUTION = 3.0  # the higher, the more often a context must be seen before it outweighs a shorter one
+BLOCK = 8 << 20  # bytes of text whose n-grams are counted together
+BUCKET = 1 << 20  # n-grams that are added up together, about
+STRETCH = 64  # words of a text that are walked one after the other
 END = np.uint64(0x0E0F0D0C0B0A0908)  # the token after the last word of every text
 
 
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per block of texts: its distinct words, their training counts, and all texts as indexes."""
+    """One row per block of texts: its distinct words, and all texts as indexes into them."""
     held, size = [], 0
     for batch in batches:
         texts = hashing.encode(batch.text)
@@ -50,117 +51,182 @@ def _block(held: list[tuple[np.ndarray, np.ndarray, list, list]]) -> pd.DataFram
     tokens, lengths, doc_ids, train = zip(*held)
     lengths, train = np.concatenate(lengths), list(itertools.chain(*train))
     words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
-    counts = np.bincount(codes[np.repeat(train, lengths)], minlength=len(words))
     return pd.DataFrame({
         "block": [uuid.uuid4().hex], "doc_ids": [list(itertools.chain(*doc_ids))], "train": [train],
-        "ends": [np.cumsum(lengths)], "words": [words.view(np.int64)], "counts": [counts],
-        "n_train": [int(counts.sum())], "codes": [codes.astype(np.int32).tobytes()]})
+        "lengths": [lengths], "n_tokens": [int(lengths.sum())], "n_train": [int(lengths[train].sum())],
+        "words": [words.tobytes()], "codes": [codes.astype(np.int32).tobytes()]})
 
 
-def _ids(words: np.ndarray, codes: bytes, frequent: np.ndarray) -> np.ndarray:
-    """Number of each token among the frequent words, which are sorted, or -1."""
-    at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-    ids = np.where(frequent[at] == words, at, -1) if len(frequent) else np.full(len(words), -1)
-    return ids[np.frombuffer(codes, dtype=np.int32)]
+@dataclass
+class Grams:
+    """The distinct n-grams of one length in a block of texts, sorted by context and last word."""
+
+    context: np.ndarray  # number of the n-gram without its last word
+    word: np.ndarray  # number of the last word
+    lower: np.ndarray  # number of the n-gram without its first word
+    at: np.ndarray  # for each token the n-gram that ends there, -1 near the start of a text
+    key: np.ndarray  # fingerprint, the same in all blocks
+    count: np.ndarray  # occurrences in training texts: of this block, or of all once they are known
+    asked: np.ndarray  # n-grams that other blocks may have, by fingerprint
+    shared: np.ndarray  # whether other blocks do have them
+
+
+def _grams(row, order: int) -> list[Grams]:
+    """The n-grams of a block up to a length, with the counts of all blocks as far as ``row`` has them.
+
+    An n-gram with a part that no other block has is in no other block either, and isn't asked for.
+    """
+    words, codes = np.frombuffer(row.words, dtype=np.uint64), np.frombuffer(row.codes, dtype=np.int32)
+    train, place = np.repeat(np.asarray(row.train, dtype=bool), row.lengths), _places(row.lengths)
+    none = np.zeros(len(words), dtype=np.int64)
+    levels: list[Grams] = []
+    for n in range(1, order + 1):
+        if n == 1:
+            context, word, lower, at, key = none, np.arange(len(words)), none, codes, words
+            asked = word
+        else:
+            short, full = levels[-1], np.flatnonzero(place >= n - 1)
+            arcs, found = np.unique(short.at[full - 1].astype(np.int64) * len(words) + codes[full],
+                                    return_inverse=True)
+            context, word = np.divmod(arcs, len(words))
+            lower, at = np.zeros(len(arcs), dtype=np.int64), np.full(len(codes), -1, dtype=np.int32)
+            lower[found], at[full] = short.at[full], found
+            key = hashing.mix(hashing.mix(short.key[context]) + words[word])
+            asked = np.flatnonzero(short.shared[context] & short.shared[lower])
+        asked = asked[np.argsort(key[asked], kind="stable")]
+        count, shared = np.bincount(at[train & (at >= 0)], minlength=len(key)), np.zeros(len(key), dtype=bool)
+        answer = getattr(row, f"counts{n}", None)
+        if answer is not None:
+            total = np.frombuffer(b"".join(answer), dtype=np.int64)
+            shared[asked] = total >= 0
+            count[asked] = np.where(total >= 0, total, count[asked])
+        levels.append(Grams(context, word, lower, at, key, count, asked, shared))
+    return levels
+
+
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """The place of each token in its text, from 0."""
+    return np.arange(np.sum(lengths)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _ngrams(frequent: np.ndarray):
-    """Counts of pairs and triples of frequent words in training texts; keys are mixed-radix numbers."""
+def _ask(order: int, buckets: int):
+    """The n-grams of ``order`` words that each block asks for, cut into ranges of fingerprints."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = len(frequent)
         for batch in batches:
             for row in batch.itertuples():
-                ids = _ids(np.asarray(row.words), row.codes, frequent)
-                ids[~np.repeat(np.asarray(row.train, dtype=bool), np.diff([0, *row.ends]))] = -1
-                text = np.repeat(np.arange(len(row.ends)), np.diff([0, *row.ends]))
-                pair = (ids[:-1] >= 0) & (ids[1:] >= 0) & (text[:-1] == text[1:])
-                keys = np.where(pair, ids[:-1] * size + ids[1:], -1)
-                triple = pair[:-1] & pair[1:]
-                for n, found in ((2, keys[pair]), (3, keys[:-1][triple] * size + ids[2:][triple])):
-                    key, count = np.unique(found, return_counts=True)
-                    yield pd.DataFrame({"n": n, "key": key, "count": count})
+                grams = _grams(row, order)[-1]
+                key, count = grams.key[grams.asked], grams.count[grams.asked]
+                bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(key)] if len(key) else [0]
+                yield pd.DataFrame({
+                    "block": row.block, "bucket": bucket[cuts[:-1]],
+                    "keys": [key[a:b].tobytes() for a, b in itertools.pairwise(cuts)],
+                    "counts": [count[a:b].tobytes() for a, b in itertools.pairwise(cuts)]})
     return run
 
 
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """What all blocks together count for the n-grams of a bucket; -1 where only one block has it."""
+    keys = [np.frombuffer(k, dtype=np.uint64) for k in asked["keys"]]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, np.frombuffer(b"".join(asked["counts"]), dtype=np.int64)).astype(np.int64)
+    answer = np.where(np.bincount(at) > 1, total, -1)[at]
+    ends = np.cumsum([len(k) for k in keys])
+    first = np.arange(len(keys)) == 0
+    return pd.DataFrame({
+        "block": asked["block"], "bucket": asked["bucket"],
+        "counts": [answer[b - len(k): b].tobytes() for k, b in zip(keys, ends)],
+        "n_known": first * np.sum(total > 0), "n_once": first * np.sum(total == 1)})
+
+
 @dataclass
 class Automaton:
-    """State 0 is the empty context, state ``1 + w`` the frequent word ``w``, later ones are pairs."""
+    """State 0 is the empty context, state ``1 + g`` the n-gram ``g``, shorter n-grams first."""
 
-    size: int  # number of frequent words
-    key: np.ndarray  # state * size + word, sorted
+    n_words: int
+    arcs: np.ndarray  # state * n_words + word, sorted
     log_p: np.ndarray
     target: np.ndarray
     fail: np.ndarray
-    backoff: np.ndarray  # log price of the failure arc
+    price: np.ndarray  # log-probability of the failure arc
 
     @staticmethod
-    def build(p_word: np.ndarray, count: np.ndarray, pairs: dict[int, int], triples: dict[int, int]) -> Automaton:
-        """From unigram probabilities and counts of the frequent words, and counts of the n-grams."""
-        size = len(p_word)
-        pair = np.array(sorted(pairs), dtype=np.int64)
-        pair_n = np.array([pairs[k] for k in pair.tolist()], dtype=float)
-        triple = np.array(sorted(k for k in triples if k // size in pairs), dtype=np.int64)
-        triple_n = np.array([triples[k] for k in triple.tolist()], dtype=float)
-        fail = np.concatenate(([0], np.zeros(size, int), 1 + pair % size if size else pair))
-        backoff = np.zeros(len(fail))
-        a, b = pair // max(size, 1), pair % max(size, 1)
-        p_pair = (pair_n - DISCOUNT) / count[a] if len(pair) else pair_n
-        left = 1 - np.bincount(a, p_pair, size)
-        rest = 1 - np.bincount(a, p_word[b] if len(b) else None, size)
-        backoff[1: 1 + size] = np.log10(np.maximum(left, 1e-9) / np.maximum(rest, 1e-9))
-        context = np.searchsorted(pair, triple // max(size, 1))
-        last = triple % max(size, 1)
-        p_triple = (triple_n - DISCOUNT) / pair_n[context] if len(triple) else triple_n
-        lower_key = (triple // max(size, 1)) % max(size, 1) * size + last
-        at = np.minimum(np.searchsorted(pair, lower_key), max(len(pair) - 1, 0))
-        if len(triple):
-            middle = lower_key // size
-            lower = np.where(pair[at] == lower_key, p_pair[at], 10 ** backoff[1 + middle] * p_word[last])
-        else:
-            lower = triple_n
-        left = 1 - np.bincount(context, p_triple, len(pair))
-        rest = 1 - np.bincount(context, lower, len(pair))
-        backoff[1 + size:] = np.log10(np.maximum(left, 1e-9) / np.maximum(rest, 1e-9))
-        return Automaton(
-            size, np.concatenate((size + pair, (1 + size + context) * size + last)),
-            np.log10(np.concatenate((p_pair, p_triple))),
-            np.concatenate((1 + size + np.arange(len(pair)),
-                            np.where(pair[at] == lower_key, 1 + size + at, 1 + last) if len(triple) else last)),
-            fail, backoff)
-
-    def score(self, ids: np.ndarray, single: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log-probability of every token, read from left to right.
-
-        ``single`` has the tokens' own log-probabilities, ``first`` is true where a text begins. After
-        a rare word the state is the empty context, so all stretches between rare words are walked at once.
+    def build(levels: list[Grams], single: np.ndarray) -> Automaton:
+        """From n-grams with their counts, and the probabilities of single words.
+
+        A context that was seen ``c`` times leaves ``CAUTION / (CAUTION + sqrt(c))`` to the shorter one.
+        """
+        n_words, p = len(single), single
+        arcs, log_p = [np.arange(n_words)], [np.log10(single)]
+        target = [np.where(levels[0].count > 0, 1 + np.arange(n_words), 0)]
+        fail, price, start = [np.zeros(1 + n_words, dtype=np.int64)], [np.zeros(1)], 1
+        for short, grams in itertools.pairwise(levels):
+            left = CAUTION / (CAUTION + np.sqrt(short.count))
+            price.append(np.log10(left))
+            seen = np.maximum(short.count, 1)[grams.context]
+            p = (1 - left[grams.context]) * grams.count / seen + left[grams.context] * p[grams.lower]
+            some = np.flatnonzero(grams.count)
+            arcs.append((start + grams.context[some]) * n_words + grams.word[some])
+            log_p.append(np.log10(p[some]))
+            lower, start = start, start + len(short.count)
+            if grams is levels[-1]:  # the longest n-grams are no contexts
+                target.append(lower + grams.lower[some])
+            else:
+                target.append(start + some)
+                fail.append(lower + grams.lower)
+        return Automaton(n_words, *map(np.concatenate, (arcs, log_p, target, fail, price)))
+
+    def score(self, words: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Log-probability of every token, read from left to right; ``place`` is that in its text.
+
+        The state depends on the last words only. So long texts are walked in stretches, all at once,
+        each from as many words before it as a context has.
         """
-        out = np.zeros(len(ids))
-        starts = first.copy()
-        starts[1:] |= ids[:-1] < 0
-        at = np.flatnonzero(starts)
+        out = np.zeros(len(words))
+        start = np.flatnonzero(place % STRETCH == 0)
+        end = np.append(start[1:], len(words))
+        at = np.where(place[start] > 0, start - (ORDER - 1), start)
         state = np.zeros(len(at), dtype=np.int64)
         while len(at):
-            here, word, todo = state.copy(), ids[at], np.arange(len(at))
-            state = np.where(word >= 0, 1 + word, 0)
+            log_p, todo = np.zeros(len(at)), np.arange(len(at))
             while len(todo):
-                key = here[todo] * self.size + word[todo]
-                arc = np.minimum(np.searchsorted(self.key, key), max(len(self.key) - 1, 0))
-                hit = ((self.key[arc] == key) & (word[todo] >= 0) & (here[todo] > 0)
-                       if len(self.key) else np.zeros(len(todo), bool))
-                out[at[todo[hit]]] += self.log_p[arc[hit]]
+                key = state[todo] * self.n_words + words[at[todo]]
+                arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+                hit = self.arcs[arc] == key
+                log_p[todo[hit]] += self.log_p[arc[hit]]
                 state[todo[hit]] = self.target[arc[hit]]
                 todo = todo[~hit]
-                root = here[todo] == 0
-                out[at[todo[root]]] += single[at[todo[root]]]
-                todo = todo[~root]
-                out[at[todo]] += self.backoff[here[todo]]
-                here[todo] = self.fail[here[todo]]
-            go = at + 1 < len(ids)
-            go[go] = ~starts[at[go] + 1]
-            at, state = at[go] + 1, state[go]
+                log_p[todo] += self.price[state[todo]]
+                state[todo] = self.fail[state[todo]]
+            own = at >= start
+            out[at[own]] = log_p[own]
+            go = at + 1 < end
+            at, start, end, state = at[go] + 1, start[go], end[go], state[go]
         return out
 
 
+def _score(n: int, known: int, once: int):
+    """Scores of the texts of each block; ``n`` training tokens have ``known`` words, ``once`` of them once."""
+    # what single words give up for unseen ones: as much as words seen once have
+    discount = min(max(once, 0.5) / max(known, 1), 0.75)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                levels = _grams(row, ORDER)
+                total, codes = levels[0].count, levels[0].at
+                base = np.log10((total + 0.1) / (n + 0.1 * (known + 1)))
+                single = np.where(total > 0, total - discount, discount * known) / n if n else np.ones(len(total))
+                score = Automaton.build(levels, single).score(codes, _places(row.lengths))
+                firsts = np.cumsum(row.lengths) - row.lengths
+                yield pd.DataFrame({
+                    "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_tokens": row.lengths,
+                    "n_known": np.add.reduceat((total > 0)[codes].astype(np.int64), firsts),
+                    "train_tokens": n, "base_score": np.add.reduceat(base[codes], firsts),
+                    "score": np.add.reduceat(score, firsts)})
+    return run
+
+
 def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     """Score every row of ``documents(doc_id, text)`` by a model learnt from the rows where ``train`` is true.
 
@@ -177,56 +243,23 @@ def score_texts(documents: DataFrame, train: Column) -> DataFrame:
     with arrow_batches(spark, 1000):
         blocks = write_parquet(
             documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInPandas(
-                _encode, f"block string, doc_ids array<{id_type}>, train array<boolean>, ends array<int>, "
-                         "words array<bigint>, counts array<bigint>, n_train bigint, codes binary"),
-            f"{folder}/blocks")
-    n = blocks.agg(F.sum("n_train")).first()[0] or 0
-    same = Window.partitionBy("word")
-    words = (blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("i", "x"))
-             .select("block", "i", F.col("x.words").alias("word"), F.col("x.counts").alias("count"))
-             .withColumn("total", F.sum("count").over(same))
-             .withColumn("first", F.row_number().over(same.orderBy("block")) == 1))
-    totals = write_parquet(words.groupBy("block").agg(
-        F.collect_list(F.struct("i", "total")).alias("totals"),
-        F.count_if(F.expr("first and total > 0")).alias("n_words"),
-        F.count_if(F.expr("first and total = 1")).alias("n_once"),
-        F.collect_list(F.when(F.col("first") & (F.col("total") > 0) & (F.col("total") >= n * MIN_WORD_SHARE),
-                              F.struct("word", "total"))).alias("frequent")), f"{folder}/totals")
-    known, once = totals.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_once"), F.lit(0))).first()
-    top = sorted((r.word, r.total) for r in totals.select(F.inline("frequent")).collect())
-    frequent = np.array([w for w, _ in top], dtype=np.int64)
-    count = np.array([c for _, c in top], dtype=float)
-    # what single words give up for unseen ones: as much as words seen once have
-    discount = min(max(once, 0.5) / max(known, 1), 0.75)
-    with arrow_batches(spark, 1):
-        ngrams = (blocks.where("n_train > 0").mapInPandas(_ngrams(frequent), "n int, key bigint, count bigint")
-                  .groupBy("n", "key").agg(F.sum("count").alias("count"))
-                  .where(F.col("count") >= max(2, n * MIN_NGRAM_SHARE)).toPandas())
-    pairs, triples = (dict(zip(g.key.tolist(), g["count"].tolist())) for g in (
-        ngrams[ngrams.n == 2], ngrams[ngrams.n == 3]))
-    model = spark.sparkContext.broadcast(
-        Automaton.build((count - discount) / max(n, 1), count, pairs, triples))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                total = np.zeros(len(row.words))
-                total[np.asarray(row.i)] = row.total
-                codes = np.frombuffer(row.codes, dtype=np.int32)
-                base = np.log10((total + 0.1) / (n + 0.1 * (known + 1)))
-                single = np.log10(np.where(total > 0, total - discount, discount * known) / n) if n else 0 * total
-                firsts = np.array([0, *row.ends[:-1]])
-                first = np.zeros(len(codes), dtype=bool)
-                first[firsts] = True
-                score = model.value.score(_ids(np.asarray(row.words), row.codes, frequent), single[codes], first)
-                yield pd.DataFrame({
-                    "doc_id": pd.Series(list(row.doc_ids), dtype=object), "n_tokens": np.diff([0, *row.ends]),
-                    "n_known": np.add.reduceat((total > 0)[codes].astype(np.int64), firsts),
-                    "train_tokens": n, "base_score": np.add.reduceat(base[codes], firsts),
-                    "score": np.add.reduceat(score, firsts)})
-
-    joined = blocks.join(totals.select("block", "totals.i", "totals.total"), "block")
+                _encode, f"block string, doc_ids array<{id_type}>, train array<boolean>, lengths array<bigint>, "
+                         "n_tokens bigint, n_train bigint, words binary, codes binary"), f"{folder}/blocks")
+    tokens, n = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_train")]).first()
+    counted = blocks
     with arrow_batches(spark, 1):
-        return write_parquet(joined.select("doc_ids", "ends", "words", "codes", "i", "total").mapInPandas(
-            run, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                 "base_score double, score double"), f"{folder}/scores")
+        for order in range(1, ORDER + 1):
+            answers = write_parquet(
+                counted.mapInPandas(_ask(order, 1 + tokens // BUCKET),
+                                    "block string, bucket bigint, keys binary, counts binary")
+                .groupBy("bucket").applyInPandas(
+                    _answer, "block string, bucket bigint, counts binary, n_known bigint, n_once bigint"),
+                f"{folder}/counts{order}")
+            if order == 1:
+                words = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_known", "n_once")]).first()
+            counted = counted.join(answers.groupBy("block").agg(
+                F.array_sort(F.collect_list(F.struct("bucket", "counts")))["counts"].alias(f"counts{order}")),
+                "block", "left")
+        return write_parquet(counted.mapInPandas(
+            _score(n, *words), f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                               "base_score double, score double"), f"{folder}/scores")

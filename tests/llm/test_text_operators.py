@@ -2,11 +2,14 @@
 
 import itertools
 import json
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobsift.llm import bpe, html_text, language_id, ngram_lm, quality_classifier, quality_rules, url_trust
@@ -92,25 +95,55 @@ def test_repeated_words_equal_a_plain_count(spark):
 
 def test_probabilities_after_any_context_sum_to_one():
     rng = np.random.default_rng(2)
-    text = rng.integers(0, 4, 5000)
-    count = np.bincount(text, minlength=4).astype(float)
-    pairs, triples = {}, {}
-    for a, b in zip(text, text[1:]):
-        pairs[int(a * 4 + b)] = pairs.get(int(a * 4 + b), 0) + 1
-    for a, b, c in zip(text, text[1:], text[2:]):
-        triples[int((a * 4 + b) * 4 + c)] = triples.get(int((a * 4 + b) * 4 + c), 0) + 1
-    pairs.pop(6)  # a context without its own state, and one with a failure arc that is used
-    single = 0.9 * count / count.sum()  # the rest is for a rare word, which is no part of an n-gram
-    model = ngram_lm.Automaton.build(single, count, pairs, triples)
-    for context in itertools.product(range(4), repeat=2):
-        ids = np.array([[*context, w] for w in (0, 1, 2, 3, -1)]).ravel()
-        first = np.arange(15) % 3 == 0
-        log_p = model.score(ids, np.log10(np.append(single, 0.1)[ids]), first)[2::3]
-        assert abs((10 ** log_p).sum() - 1) < 1e-6
+    learnt = np.append(rng.choice([1, 2, 3, 4], 4999, p=[0.6, 0.3, 0.09, 0.01]), 6)  # 6 ends the text
+    asked = np.array(list(itertools.product(range(1, 6), range(1, 6), range(1, 7))))  # 5 is in no training text
+    row = next(ngram_lm._block([(
+        np.append(learnt, asked.ravel()).astype(np.uint64), np.array([5000] + [3] * 150),
+        list(range(151)), [True] + [False] * 150)]).itertuples())
+    levels = ngram_lm._grams(row, 3)
+    count = levels[0].count
+    single = np.where(count > 0, 0.9 * count / 5000, 0.1)
+    log_p = ngram_lm.Automaton.build(levels, single).score(levels[0].at, ngram_lm._places(row.lengths))
+    assert np.allclose((10 ** log_p[5000:].reshape(25, 6, 3)[:, :, 2]).sum(axis=1), 1)
+
+
+def plain_scores(learnt, texts):
+    """Log-probabilities by the definition: each context leaves a part to the context without its first word."""
+    def tokens(text):
+        return [*(text or "").lower().encode().split(), None]
+
+    count = Counter(tuple(t[i: i + n]) for t in map(tokens, learnt) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    single = [c for gram, c in count.items() if len(gram) == 1]
+    discount = min(max(single.count(1), 0.5) / len(single), 0.75)
+
+    def p(context, word):
+        if not context:
+            return (count[(word,)] - discount if (word,) in count else discount * len(single)) / sum(single)
+        seen = count[context]
+        left = ngram_lm.CAUTION / (ngram_lm.CAUTION + seen ** 0.5)
+        return (1 - left) * count[(*context, word)] / max(seen, 1) + left * p(context[1:], word)
+
+    return [sum(math.log10(p(tuple(t[max(i - 2, 0): i]), t[i])) for i in range(len(t))) for t in map(tokens, texts)]
+
+
+@pytest.mark.parametrize("bucket", [50, 1 << 20])
+def test_scores_equal_the_definition_however_texts_are_spread(spark, monkeypatch, bucket):
+    monkeypatch.setattr(ngram_lm, "BUCKET", bucket)
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(60)], k=rng.randrange(400))) for _ in range(60)]
+    texts += [None, "", "w1", "W1 new w2 w3", "only here twice only here twice", texts[3], texts[3]]
+    docs = documents(spark, texts).repartition(7)
+    got = {r.doc_id: r.score for r in ngram_lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    want = plain_scores([t for i, t in enumerate(texts) if i % 4], texts)
+    assert np.allclose([got[i] for i in range(len(texts))], want)
+
+
+def test_scoring_an_empty_table(spark):
+    assert ngram_lm.score_texts(documents(spark, []), F.lit(True)).count() == 0
 
 
 def test_scores_of_odd_texts(spark):
-    from pyspark.sql import functions as F
     docs = documents(spark, ODD + ["the cat of the house"] * 20)
     got = {r.doc_id: r for r in ngram_lm.score_texts(docs, F.col("doc_id") > 5).collect()}
     assert len(got) == 29 and got[0].n_tokens == 1 and got[28].n_known == 6
