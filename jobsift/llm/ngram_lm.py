@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +24,23 @@ from jobsift.storage import arrow_batches, run_dir, ship_package, write_parquet
 
 ORDER = 3
 CAUTION = 3.0  # the higher, the more often a context must be seen before it outweighs a shorter one
-BLOCK = 8 << 20  # bytes of text whose n-grams are counted together
+BLOCK = 4 << 20  # bytes of text whose n-grams are counted together
 BUCKET = 1 << 20  # n-grams that are added up together, about
 STRETCH = 64  # words of a text that are walked one after the other
 END = np.uint64(0x0E0F0D0C0B0A0908)  # the token after the last word of every text
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers; bytes of equal weight lie side by side, as the upper ones hardly differ."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``_pack`` has compressed."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per block of texts: its distinct words, and all texts as indexes into them."""
     held, size = [], 0
@@ -47,14 +59,20 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _block(held: list[tuple[np.ndarray, np.ndarray, list, list]]) -> pd.DataFrame:
-    """The row of a block from the words, word counts, ids and training marks of its texts."""
+    """The row of a block from the words, word counts, ids and training marks of its texts.
+
+    Frequent words have small indexes, which take less space.
+    """
     tokens, lengths, doc_ids, train = zip(*held)
     lengths, train = np.concatenate(lengths), list(itertools.chain(*train))
-    words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+    words, codes, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    index = np.empty(len(words), dtype=np.int32)
+    index[order] = np.arange(len(words))
     return pd.DataFrame({
         "block": [uuid.uuid4().hex], "doc_ids": [list(itertools.chain(*doc_ids))], "train": [train],
         "lengths": [lengths], "n_tokens": [int(lengths.sum())], "n_train": [int(lengths[train].sum())],
-        "words": [words.tobytes()], "codes": [codes.astype(np.int32).tobytes()]})
+        "words": [_pack(words[order])], "codes": [_pack(index[codes])]})
 
 
 @dataclass
@@ -76,7 +94,7 @@ def _grams(row, order: int) -> list[Grams]:
 
     An n-gram with a part that no other block has is in no other block either, and isn't asked for.
     """
-    words, codes = np.frombuffer(row.words, dtype=np.uint64), np.frombuffer(row.codes, dtype=np.int32)
+    words, codes = _unpack(row.words, np.uint64), _unpack(row.codes, np.int32)
     train, place = np.repeat(np.asarray(row.train, dtype=bool), row.lengths), _places(row.lengths)
     none = np.zeros(len(words), dtype=np.int64)
     levels: list[Grams] = []
@@ -97,7 +115,7 @@ def _grams(row, order: int) -> list[Grams]:
         count, shared = np.bincount(at[train & (at >= 0)], minlength=len(key)), np.zeros(len(key), dtype=bool)
         answer = getattr(row, f"counts{n}", None)
         if answer is not None:
-            total = np.frombuffer(b"".join(answer), dtype=np.int64)
+            total = np.concatenate([_unpack(a, np.int64) for a in answer])
             shared[asked] = total >= 0
             count[asked] = np.where(total >= 0, total, count[asked])
         levels.append(Grams(context, word, lower, at, key, count, asked, shared))
@@ -120,22 +138,22 @@ def _ask(order: int, buckets: int):
                 cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(key)] if len(key) else [0]
                 yield pd.DataFrame({
                     "block": row.block, "bucket": bucket[cuts[:-1]],
-                    "keys": [key[a:b].tobytes() for a, b in itertools.pairwise(cuts)],
-                    "counts": [count[a:b].tobytes() for a, b in itertools.pairwise(cuts)]})
+                    "keys": [_pack(key[a:b]) for a, b in itertools.pairwise(cuts)],
+                    "counts": [_pack(count[a:b]) for a, b in itertools.pairwise(cuts)]})
     return run
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """What all blocks together count for the n-grams of a bucket; -1 where only one block has it."""
-    keys = [np.frombuffer(k, dtype=np.uint64) for k in asked["keys"]]
+    keys = [_unpack(k, np.uint64) for k in asked["keys"]]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.frombuffer(b"".join(asked["counts"]), dtype=np.int64)).astype(np.int64)
+    total = np.bincount(at, np.concatenate([_unpack(c, np.int64) for c in asked["counts"]])).astype(np.int64)
     answer = np.where(np.bincount(at) > 1, total, -1)[at]
     ends = np.cumsum([len(k) for k in keys])
     first = np.arange(len(keys)) == 0
     return pd.DataFrame({
         "block": asked["block"], "bucket": asked["bucket"],
-        "counts": [answer[b - len(k): b].tobytes() for k, b in zip(keys, ends)],
+        "counts": [_pack(answer[b - len(k): b]) for k, b in zip(keys, ends)],
         "n_known": first * np.sum(total > 0), "n_once": first * np.sum(total == 1)})
 
 
