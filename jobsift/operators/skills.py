@@ -32,8 +32,12 @@ def pay_by_skill(offers: DataFrame) -> DataFrame:
 
     The pay of a range is the mean of its bounds. A range without a contract or a bound is ignored;
     the median is exact and covers all ranges that offers naming the skill have under the contract.
+    Offers without ranges or skills are left out after the lists are taken apart: a test of the lists
+    themselves would be moved to the scan, where it reads the lists from each page many times over.
     """
-    pay = (offers.select("url", clean_skills(F.col("key_words")).alias("skills"), F.inline("ranges"))
+    pay = (offers.select("url", clean_skills(F.col("key_words")).alias("skills"), F.inline_outer("ranges"))
            .where("contract is not null and low is not null and high is not null"))
-    return (pay.select("url", "contract", ((F.col("low") + F.col("high")) / 2).alias("pay"), F.explode("skills").alias("skill"))
-            .groupBy("skill", "contract").agg(F.count_distinct("url").alias("offers"), F.median("pay").alias("median_pay")))
+    return (pay.select("url", "contract", ((F.col("low") + F.col("high")) / 2).alias("pay"),
+                       F.explode_outer("skills").alias("skill"))
+            .where("skill is not null").groupBy("skill", "contract")
+            .agg(F.count_distinct("url").alias("offers"), F.median("pay").alias("median_pay")))

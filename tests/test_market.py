@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.operators import boards, extract, skills
@@ -42,6 +43,20 @@ def test_pay_by_skill(spark):
     assert got == {("sql", "b2b"): (3, (15.25 + 150) / 2), ("spark", "b2b"): (1, 225.0)}
 
 
+def test_pay_by_skill_reads_the_lists_of_an_offer_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(url):
+        reads.add(1)
+        return {"key_words": ["SQL"], "ranges": [("b2b", 10.0, 20.0)]} if url != "t/3" else {}
+
+    kind = "key_words array<string>, ranges array<struct<contract: string, low: double, high: double>>"
+    offers = (spark.createDataFrame([("t/1",), ("t/2",), ("t/3",)], "url string")
+              .select("url", F.udf(read, kind)("url").alias("offer")).select("url", "offer.*"))
+    assert [tuple(r) for r in skills.pay_by_skill(offers).collect()] == [("sql", "b2b", 2, 15.0)]
+    assert reads.value == 3
+
+
 @pytest.mark.parametrize("stored, expected", [
     ([], {"https://t/o/1": "missing", "https://t/o/2": "unreadable", "https://s/o/1": "unreadable", "https://t/o/5": "missing"}),
     (["https://t/o/1", "https://t/o/2"], {"https://s/o/1": "unreadable", "https://t/o/5": "missing"})])
