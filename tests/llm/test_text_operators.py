@@ -1,10 +1,12 @@
 """Operators that judge or encode single texts, against plain versions. All texts are made up."""
 
+import gc
 import itertools
 import json
 import math
 import os
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -50,6 +52,21 @@ def test_lexicon_finds_its_words_only_and_shares_suffixes(tmp_path):
     assert len(lexicon.final) < 12
 
 
+def test_python_workers_hold_the_words_of_one_encoder(tokenizer_file, tmp_path, monkeypatch):
+    monkeypatch.setattr(bpe.SparkFiles, "get", str)
+    files = [str(tmp_path / name) for name in "ab"]
+    for file in files:
+        with open(file, "wb") as f:
+            f.write(bpe.Lexicon.build({}))
+    first = weakref.ref(bpe._encoder(tokenizer_file, files[0]))
+    encoder = bpe._encoder(tokenizer_file, files[1])
+    gc.collect()
+    assert first() is None
+    many = " ".join(map(str, range(200_000)))
+    assert next(encoder([many]))[0] >= 200_000
+    assert next(encoder(["7"]))[0] == 1 and len(encoder.memo) == 1
+
+
 def test_language_is_found_for_texts_not_learnt_from(spark):
     words = {"en": "the of and with that", "de": "der und nicht mit eine", "fr": "les des avec dans une",
              "es": "los del con para una"}
