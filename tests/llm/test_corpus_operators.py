@@ -1,6 +1,8 @@
 """Operators that compare texts with each other, against brute force. All texts are made up."""
 
+import itertools
 import random
+import re
 
 import pytest
 
@@ -98,6 +100,48 @@ def test_removed_bytes_equal_a_plain_search(spark):
         assert got[i].n_spans == sum(g and not h for g, h in zip(gone, [False, *gone]))
 
 
+def test_repeated_passages_of_fifty_short_words_are_cut(spark):
+    rng = random.Random(6)  # all words are made up for the test
+    words = lambda n: ["".join(rng.choices("abcdefghijé", k=rng.randrange(1, 7))) for _ in range(n)]
+    passages = [words(n) for n in (49, 50, 51, 58)]
+    assert max(len(" ".join(p).encode()) for p in passages) < 300
+    texts = [None, "", " \n", " a" * 70]
+    for p in passages * 2:
+        texts.append("".join(w + rng.choice([" ", "\n", " \t"]) for w in [*words(30), *p, *words(20)]))
+    texts += ["\n" + " ".join(passages[2]).upper().replace("É", "é"), " ".join(words(9) + passages[3])]
+    split, seen = [re.findall(r"[^ \t-\r]+[ \t-\r]*", t or "") for t in texts], {}
+    plain = [[w.strip().lower() for w in s] for s in split]
+    windows = [[tuple(p[i: i + 50]) for i in range(len(p) - 49)] for p in plain]
+    for w in itertools.chain(*windows):
+        seen[w] = seen.get(w, 0) + 1
+    expected = []
+    for text, parts, own in zip(texts, split, windows):
+        gone = {j for i, w in enumerate(own) if seen[w] > 1 for j in range(i, i + 50)}
+        lead = (text or "")[:len(text or "") - len("".join(parts))]
+        expected.append(lead + "".join(w for j, w in enumerate(parts) if j not in gone) if gone else text)
+    assert sum(e != t for e, t in zip(expected, texts)) == 9
+    rows = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)],
+                                 "doc_id bigint, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_strings(spark, rows, "").collect()}
+    assert got == {i: (e, len(e or "")) for i, e in enumerate(expected)}
+
+
+def test_repeated_strings_stage_needs_one_python_worker_a_task(spark):
+    text = "".join(random.Random(3).choices("abcdef ", k=900))
+    rows = spark.createDataFrame([(1, text + "x", 901), (2, text + "y", 901)], "doc_id bigint, text string, n_chars int")
+    plan = corpus_pipeline.cut_repeated_strings(spark, rows, "")._jdf.queryExecution().executedPlan().toString()
+    above, steps = [], 0  # the nodes over the current one, with their depth
+    for depth, node in re.findall(r"^([ :]*[+:]- )(\w+)", plan, re.M):
+        above = [(d, n) for d, n in above if d < len(depth)]
+        if "Python" in node or "Pandas" in node:
+            task = [n for _, n in above]
+            task = task[max([i for i, n in enumerate(task) if "Exchange" in n], default=0):]
+            assert not [n for n in task if "Python" in n or "Pandas" in n]
+            steps += 1
+        above.append((len(depth), node))
+    assert steps >= 3
+
+
 def test_leaks_equal_a_plain_search(spark, texts):
     items = [None, "", "one", texts[20], texts[30] + " x", " ".join((texts[40] or "").split()[:12])]
     long = [(i, f"{texts[i - 1] or ''} {t or ''} {texts[i - 2] or ''}", 0) for i, t in enumerate(texts)]
